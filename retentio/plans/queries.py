@@ -464,3 +464,55 @@ def customer_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.snapshot_changes(
         flow.silver_customer_rows(spark, tables_dir, old), flow.silver_customer_rows(spark, tables_dir, new)
     )
+
+
+# ---------------------------------------------------------------------------
+# Streaming, incremental merge and the full refresh
+# ---------------------------------------------------------------------------
+
+def _extract_stream(spark: SparkSession, tables_dir: str):
+    from retentio.streaming import transactions as st
+    return st.read_stream(spark, tables_dir, f"{tables.TRANSACTION_EXTRACT}.parquet")
+
+
+def transaction_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver transaction rows of every snapshot, loaded by a stream that is
+    run, then restarted from its checkpoint."""
+    from retentio.streaming import transactions as st
+    root = new_run_dir(spark, "stream_silver")
+    for _ in range(2):
+        stream = _extract_stream(spark, tables_dir)
+        st.stream_to_silver(stream, f"{root}/silver", f"{root}/checkpoint").awaitTermination()
+    return st.read_silver_output(spark, f"{root}/silver")
+
+
+STREAM_SNAPSHOT = _dt.date(2024, 2, 1)
+
+
+def streaming_customer_rfv_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer running totals of one snapshot kept by a stateful stream,
+    run, then restarted from its checkpoint."""
+    from retentio.streaming import transactions as st
+    root = new_run_dir(spark, "stream_metrics")
+    for _ in range(2):
+        stream = _extract_stream(spark, tables_dir)
+        st.stream_customer_metrics(stream, STREAM_SNAPSHOT, f"{root}/totals", f"{root}/checkpoint").awaitTermination()
+    return st.read_customer_metrics(spark, f"{root}/totals")
+
+
+def silver_customers_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver customers of the older snapshot merged with the newer by id
+    (the newer merged twice: the second merge changes nothing)."""
+    from retentio.operators import merge
+    old, new = _two_snapshots(spark, tables_dir)
+    path = new_run_dir(spark, "silver_customers_merged")
+    merge.merge_snapshot(spark, flow.silver_customer_rows(spark, tables_dir, old), path)
+    for _ in range(2):
+        merge.merge_snapshot(spark, flow.silver_customer_rows(spark, tables_dir, new), path)
+    return merge.current_table(spark, path)
+
+
+def refresh_raw_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole flow from the extracts to the stored gold cube."""
+    from retentio.plans import refresh
+    return refresh.refresh_raw_to_gold(spark, tables_dir, new_run_dir(spark, "refresh"))
