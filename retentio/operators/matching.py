@@ -75,21 +75,37 @@ def _bounded_broadcast(index: DataFrame) -> DataFrame:
 
 
 def candidate_scores(keys: DataFrame, index: DataFrame, key: str = "q") -> DataFrame:
-    """Score every distinct non-empty key against every canonical key.
-
-    ``keys`` holds a column ``key``; the result has ``q, canon_key, position,
-    label, score`` with the unrounded weighted ratio.  Every key must meet
-    every canonical label by definition, so the (size-checked) canonical
-    index is broadcast and paired with the distinct keys.
+    """Score keys against every canonical key (an empty key scores 0).
+
+    ``keys`` holds one row per distinct raw value with its key in column
+    ``key`` (several spellings may share a key); the result has ``q,
+    canon_key, position, label, score`` with the unrounded weighted ratio, a
+    key repeated once per spelling.  Keys are deliberately neither
+    de-duplicated nor filtered here: an aggregate or a filter on the key
+    directly above a distinct on the raw values lets the optimizer move it
+    below that distinct and compute keys on every input row.
+    Every key must meet every canonical label by definition, so the
+    (size-checked) canonical index is broadcast and paired with the keys.
     """
-    distinct_keys = keys.select(F.col(key).alias("q")).where(F.col("q") != "").distinct()
+    queries = keys.select(F.col(key).alias("q"))
     canon = _bounded_broadcast(
         index.select(F.col("key").alias("canon_key"), "position", "label")
     )
-    pairs = distinct_keys.crossJoin(canon)
+    pairs = queries.crossJoin(canon)
     return pairs.withColumn("score", fuzzy.weighted_ratio_col(F.col("q"), F.col("canon_key")))
 
 
+def non_empty_keys(scores: DataFrame) -> DataFrame:
+    """Score rows of non-empty keys only.
+
+    An empty key always scores 0, so ``score > 0 OR q <> ''`` keeps exactly
+    the non-empty keys; because the condition reads the scorer's output it
+    stays above the scorer instead of being pushed below the distinct raw
+    values (where it would compute keys on every input row).
+    """
+    return scores.where((F.col("score") > 0) | (F.col("q") != ""))
+
+
 def best_match(scores: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Best candidate per key: highest score, then smallest position."""
     best = scores.groupBy("q").agg(
@@ -108,9 +124,11 @@ def best_match(scores: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFra
     )
 
 
-def _label_mapping(df: DataFrame, column: str, index: DataFrame, threshold: float) -> DataFrame:
-    """Distinct non-NULL raw texts of ``column`` with their key and best
-    candidate (NULL candidate when the key is empty or the index is empty)."""
+def label_mapping(df: DataFrame, column: str, index: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """Distinct non-NULL raw texts of ``column`` (``raw``) with their key
+    ``q`` and best candidate (``best_key, position, label, score,
+    accepted``); an empty key gets score 0 and is never accepted, and with
+    an empty index every candidate column is NULL."""
     raw = (
         df.select(F.col(column).alias("raw"))
         .where(F.col("raw").isNotNull())
@@ -137,7 +155,7 @@ def standardize_cities(
     """
     if column not in customers.columns:
         raise ValueError(f"column {column} is required for city standardisation")
-    mapping = _label_mapping(customers, column, index, threshold).select(
+    mapping = label_mapping(customers, column, index, threshold).select(
         F.col("raw").alias("_raw"),
         F.when(F.col("accepted"), text.display_label(F.col("label")))
         .otherwise(text.display_label(F.col("raw"))).alias("_label"),
@@ -163,7 +181,7 @@ def standardize_products(
     reaches ``threshold``, else the product text unchanged; NULL stays NULL."""
     if column not in transactions.columns:
         raise ValueError(f"column {column} is required for product standardisation")
-    mapping = _label_mapping(transactions, column, index, threshold).select(
+    mapping = label_mapping(transactions, column, index, threshold).select(
         F.col("raw").alias("_raw"),
         F.when(F.col("accepted"), F.col("label")).otherwise(F.col("raw")).alias("_std"),
     )
@@ -178,20 +196,22 @@ def standardize_products(
 
 def infer_canonical_topk(values: Column | str, df: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent non-NULL labels after trimming and word-run
-    title case; ties by label; ``rank`` from 1."""
+    title case; ties by label; ``rank`` from 1.  Rows are first counted per
+    raw spelling (partial aggregation), so the label is computed once per
+    spelling rather than per row."""
     col = F.col(values) if isinstance(values, str) else values
+    per_spelling = (
+        df.select(col.alias("raw")).where(F.col("raw").isNotNull())
+        .groupBy("raw").agg(F.count(F.lit(1)).alias("n"))
+    )
     counted = (
-        df.select(text.title_word_runs(text.unicode_trim(col)).alias("label"))
-        .where(F.col("label").isNotNull())
+        per_spelling.select(text.title_word_runs(text.unicode_trim(F.col("raw"))).alias("label"), "n")
         .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    top = counted.orderBy(F.desc("n"), F.asc("label")).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(F.desc("n"), F.asc("label"))).cast("int").alias("rank"),
-        "label",
-        "n",
+        .agg(F.sum("n").alias("n"))
     )
+    order = [F.desc("n"), F.asc("label")]
+    top = counted.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "label", "n")
 
 
 def mapping_audit(standardized: DataFrame) -> DataFrame:
@@ -235,12 +255,14 @@ def city_match_review_queue(standardized: DataFrame, index: DataFrame, threshold
         standardized.where(F.col("CIDADE").isNotNull() & F.col("CITY_MATCH_KEY").isNull())
         .groupBy("CIDADE")
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("key", text.match_key(F.col("CIDADE")))
-        .where(F.col("key") != "")
     )
-    best = best_match(candidate_scores(unmatched.select(F.col("key").alias("q")), index), threshold)
+    mapping = label_mapping(unmatched, "CIDADE", index, threshold).select(
+        F.col("raw").alias("CIDADE"), F.col("q").alias("key"), F.col("label").alias("best_label"), "score"
+    )
+    # Keep non-empty keys; the score test keeps the filter above the scorer.
     return (
-        unmatched.join(best.select(F.col("q").alias("key"), F.col("label").alias("best_label"), "score"), "key", "left")
+        unmatched.join(mapping, "CIDADE", "inner")
+        .where((F.col("score") > 0) | (F.col("key") != ""))
         .select("CIDADE", "key", "best_label", "score", "n_rows")
         .orderBy(F.desc("n_rows"), F.asc("CIDADE"))
     )

@@ -211,20 +211,27 @@ def infer_canonical_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _city_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match keys of the distinct validated cities (keys are computed per
+    distinct value, not per row)."""
     v = flow.validated_customers(spark, tables_dir)
-    return v.select(text.match_key(F.col("CIDADE")).alias("q")).where(F.col("CIDADE").isNotNull())
+    cities = v.select("CIDADE").where(F.col("CIDADE").isNotNull()).distinct()
+    return cities.select(text.match_key(F.col("CIDADE")).alias("q"))
 
 
 def fuzzy_candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct city key scored against every canonical key."""
     scores = matching.candidate_scores(_city_keys(spark, tables_dir), flow.city_index(spark, tables_dir))
-    return scores.select("q", "canon_key", "position", "score")
+    return (
+        matching.non_empty_keys(scores)
+        .dropDuplicates(["q", "canon_key"])
+        .select("q", "canon_key", "position", "score")
+    )
 
 
 def fuzzy_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best canonical city per distinct city key, accepted at 80."""
     scores = matching.candidate_scores(_city_keys(spark, tables_dir), flow.city_index(spark, tables_dir))
-    return matching.best_match(scores)
+    return matching.best_match(matching.non_empty_keys(scores))
 
 
 def standardize_customer_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
