@@ -47,8 +47,9 @@ def parse_cents(col: Column) -> Column:
     """Exact decimal value of cleaned number text rounded half away from zero
     to cents, as DECIMAL(18,2); NULL when unparseable or when its absolute
     value reaches 10^16.  ``10.005`` gives 10.01 and ``0.004`` gives 0.00."""
-    exact = F.when(col.rlike(NUMBER_PATTERN), col.try_cast("decimal(38,2)"))
-    return F.when(F.abs(exact) < F.lit(10**16), exact).cast("decimal(18,2)")
+    # DECIMAL(18,2) holds magnitudes below 10^16 only, so the cast itself
+    # returns NULL for larger values.
+    return F.when(col.rlike(NUMBER_PATTERN), col.try_cast("decimal(18,2)"))
 
 
 def cents_from_double(col: Column) -> Column:
@@ -61,8 +62,8 @@ def cents_from_double(col: Column) -> Column:
 def parse_id(col: Column) -> Column:
     """Customer id text to BIGINT: an optional sign and digits, optionally
     followed by ``.`` and zeros only; anything else or out of range is NULL."""
-    digits = F.regexp_extract(col, _ID_PATTERN, 1)
-    return F.when(col.rlike(_ID_PATTERN), digits.try_cast("bigint"))
+    # regexp_extract gives "" when the text does not match, which casts to NULL.
+    return F.regexp_extract(col, _ID_PATTERN, 1).try_cast("bigint")
 
 
 def round_tier(col: Column) -> Column:

@@ -53,17 +53,15 @@ def ws_class() -> str:
 def unicode_trim(col: Column) -> Column:
     """Strip leading and trailing Unicode whitespace (tabs, no-break spaces,
     U+2000..U+200A, U+3000, U+001C..U+001F...).  Inner text is unchanged."""
-    ws = ws_class()
-    return F.regexp_replace(col, f"^[{ws}]+|[{ws}]+$", "")
+    return F.trim(col, F.lit(whitespace_chars()))
 
 
 def is_blank_or_null_token(col: Column) -> Column:
     """True when a raw cell counts as missing: NULL, empty, whitespace only, or
     exactly one of :data:`NULL_TOKENS` (untrimmed, case-sensitive)."""
-    ws = ws_class()
     return (
         col.isNull()
-        | col.rlike(f"^[{ws}]*$")
+        | (unicode_trim(col) == F.lit(""))
         | col.isin(*NULL_TOKENS)
     )
 

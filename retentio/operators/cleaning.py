@@ -79,18 +79,34 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def newest_snapshot_date(df: DataFrame, date_column: str = "ingest_date"):
+    """The greatest snapshot date (a one-column aggregate that Parquet
+    footers can answer); raises :class:`NoSnapshotError` on an empty table."""
+    newest = df.agg(F.max(F.col(date_column)).alias("d")).first()["d"]
+    if newest is None:
+        raise NoSnapshotError("no snapshot found: the table has no rows")
+    return newest
+
+
 def latest_snapshot(df: DataFrame, date_column: str = "ingest_date") -> DataFrame:
     """Rows of the newest snapshot (greatest ``date_column``), unchanged.
 
-    The greatest date is read first (a one-column aggregate that Parquet
-    footers can answer) and applied as a literal filter, which prunes
-    date partitions at planning time.  Raises :class:`NoSnapshotError` when
-    the table is empty.
+    The greatest date is read first and applied as a literal filter, which
+    prunes date partitions at planning time.  Raises
+    :class:`NoSnapshotError` when the table is empty.
     """
-    newest = df.agg(F.max(F.col(date_column)).alias("d")).first()["d"]
-    if newest is None:
-        raise NoSnapshotError("no snapshot found: the table has no rows")
-    return df.where(F.col(date_column) == F.lit(newest))
+    return df.where(F.col(date_column) == F.lit(newest_snapshot_date(df, date_column)))
+
+
+def cleaned_values(df: DataFrame, column: str) -> DataFrame:
+    """One column of an extract under its normalised name, cleaned (null
+    rule, then trim).  Its non-NULL values are exactly those the column has
+    in :func:`clean_snapshot`, since a row with a non-NULL cell is never
+    empty; it reads one column instead of the whole table."""
+    for raw in df.columns:
+        if text.python_normalize_name(raw) == column:
+            return df.select(text.clean_text(F.col(f"`{raw}`")).alias(column))
+    raise ValueError(f"column {column} not found")
 
 
 @dataclass(frozen=True)
@@ -138,12 +154,14 @@ def clean_snapshot(df: DataFrame, spec: SnapshotSpec, keep_text: Iterable[str] =
     if missing:
         raise ValueError(f"required columns missing: {missing}")
     texts = string_columns(df)
-    cleaned = _map_columns(df, texts, text.clean_text)
-    data_cols = [c for c in cleaned.columns if c != INGEST_DATE]
-    all_null = F.lit(True)
+    # A row is empty when every data cell is missing; testing the raw cells
+    # (rather than cleaned ones) spares trimming columns a job never reads.
+    data_cols = [c for c in df.columns if c != INGEST_DATE]
+    all_missing = F.lit(True)
     for c in data_cols:
-        all_null = all_null & F.col(f"`{c}`").isNull()
-    kept = cleaned.where(~all_null)
+        col = F.col(f"`{c}`")
+        all_missing = all_missing & (text.is_blank_or_null_token(col) if c in texts else col.isNull())
+    kept = _map_columns(df.where(~all_missing), texts, text.clean_text)
     keep = [c for c in keep_text if c in spec.parsers and c in kept.columns]
     return kept.select(
         *[

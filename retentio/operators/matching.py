@@ -27,9 +27,6 @@ MATCH_THRESHOLD = 80.0
 # wins a tie).
 CANONICAL_PRODUCTS = ("Vale Pre Pago", "Recarga Digital")
 
-# Upper bound on canonical labels shipped to every task by broadcast; larger
-# dimensions are joined without the broadcast hint.
-MAX_BROADCAST_CANON = 100_000
 
 
 def canonical_dimension_scan(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
@@ -69,11 +66,6 @@ def product_index(spark: SparkSession, products: Sequence[str] = CANONICAL_PRODU
     return canonical_index(dim)
 
 
-def _bounded_broadcast(index: DataFrame) -> DataFrame:
-    n = index.count()
-    return F.broadcast(index) if n <= MAX_BROADCAST_CANON else index
-
-
 def candidate_scores(keys: DataFrame, index: DataFrame, key: str = "q") -> DataFrame:
     """Score keys against every canonical key (an empty key scores 0).
 
@@ -84,13 +76,13 @@ def candidate_scores(keys: DataFrame, index: DataFrame, key: str = "q") -> DataF
     de-duplicated nor filtered here: an aggregate or a filter on the key
     directly above a distinct on the raw values lets the optimizer move it
     below that distinct and compute keys on every input row.
-    Every key must meet every canonical label by definition, so the
-    (size-checked) canonical index is broadcast and paired with the keys.
+    Every key must meet every canonical label by definition.  The planner
+    broadcasts the canonical index when its size estimate is below
+    ``spark.sql.autoBroadcastJoinThreshold`` (a canonical list is a small
+    file) and pairs the sides without a broadcast otherwise.
     """
     queries = keys.select(F.col(key).alias("q"))
-    canon = _bounded_broadcast(
-        index.select(F.col("key").alias("canon_key"), "position", "label")
-    )
+    canon = index.select(F.col("key").alias("canon_key"), "position", "label")
     pairs = queries.crossJoin(canon)
     return pairs.withColumn("score", fuzzy.weighted_ratio_col(F.col("q"), F.col("canon_key")))
 
@@ -124,11 +116,23 @@ def best_match(scores: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFra
     )
 
 
-def label_mapping(df: DataFrame, column: str, index: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+def label_mapping(
+    df: DataFrame,
+    column: str,
+    index: DataFrame,
+    threshold: float = MATCH_THRESHOLD,
+    materialize_to: str | None = None,
+) -> DataFrame:
     """Distinct non-NULL raw texts of ``column`` (``raw``) with their key
     ``q`` and best candidate (``best_key, position, label, score,
     accepted``); an empty key gets score 0 and is never accepted, and with
-    an empty index every candidate column is NULL."""
+    an empty index every candidate column is NULL.
+
+    With ``materialize_to`` the mapping is written there as Parquet and read
+    back.  The planner then knows its true size: joining it to the rows is a
+    broadcast hash join when it is small (no shuffle of the large side) and a
+    sort-merge join otherwise; the lineage is also cut at the mapping.
+    """
     raw = (
         df.select(F.col(column).alias("raw"))
         .where(F.col("raw").isNotNull())
@@ -136,7 +140,11 @@ def label_mapping(df: DataFrame, column: str, index: DataFrame, threshold: float
         .withColumn("q", text.match_key(F.col("raw")))
     )
     best = best_match(candidate_scores(raw, index), threshold)
-    return raw.join(best, "q", "left")
+    mapping = raw.join(best, "q", "left")
+    if materialize_to is None:
+        return mapping
+    mapping.write.mode("overwrite").parquet(materialize_to)
+    return df.sparkSession.read.parquet(materialize_to)
 
 
 def standardize_cities(
@@ -144,6 +152,8 @@ def standardize_cities(
     index: DataFrame,
     threshold: float = MATCH_THRESHOLD,
     column: str = "CIDADE",
+    values: DataFrame | None = None,
+    materialize_to: str | None = None,
 ) -> DataFrame:
     """Add ``CIDADE_PADRONIZADA``, ``CITY_MATCH_KEY`` and ``CITY_MATCH_SCORE``.
 
@@ -152,10 +162,16 @@ def standardize_cities(
     candidate: its display label and key when the unrounded score reaches
     ``threshold``, else the display form of the raw city and a NULL key; the
     score is the best score either way.
+
+    ``values``, when given, is a cheaper source of the same non-NULL
+    ``column`` values (such as a one-column scan of the snapshot) from which
+    the distinct values are taken; ``materialize_to`` as in
+    :func:`label_mapping`.
     """
     if column not in customers.columns:
         raise ValueError(f"column {column} is required for city standardisation")
-    mapping = label_mapping(customers, column, index, threshold).select(
+    source = customers if values is None else values
+    mapping = label_mapping(source, column, index, threshold, materialize_to).select(
         F.col("raw").alias("_raw"),
         F.when(F.col("accepted"), text.display_label(F.col("label")))
         .otherwise(text.display_label(F.col("raw"))).alias("_label"),
@@ -176,12 +192,16 @@ def standardize_products(
     index: DataFrame,
     threshold: float = MATCH_THRESHOLD,
     column: str = "PRODUTO",
+    values: DataFrame | None = None,
+    materialize_to: str | None = None,
 ) -> DataFrame:
     """Add ``PRODUTO_PADRONIZADO``: the canonical label when the best score
-    reaches ``threshold``, else the product text unchanged; NULL stays NULL."""
+    reaches ``threshold``, else the product text unchanged; NULL stays NULL.
+    ``values`` and ``materialize_to`` as in :func:`standardize_cities`."""
     if column not in transactions.columns:
         raise ValueError(f"column {column} is required for product standardisation")
-    mapping = label_mapping(transactions, column, index, threshold).select(
+    source = transactions if values is None else values
+    mapping = label_mapping(source, column, index, threshold, materialize_to).select(
         F.col("raw").alias("_raw"),
         F.when(F.col("accepted"), F.col("label")).otherwise(F.col("raw")).alias("_std"),
     )

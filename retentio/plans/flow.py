@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.operators import cleaning, matching, rfv, silver
+from retentio.session import new_run_dir
 from retentio.sources import tables
 
 CUSTOMER_COLUMNS_OUT = ["ID_PESSOA", "CIDADE", "NIVEL_CLIENTE", "DATA_ALTERACAO_NIVEL", "OBSERVACAO", "INGEST_DATE"]
@@ -41,7 +42,7 @@ def city_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_of(df: DataFrame, snapshot: _dt.date | None) -> DataFrame:
     """The rows of one snapshot date, or of the newest when ``None``."""
     if snapshot is None:
-        return cleaning.latest_snapshot(df)
+        snapshot = cleaning.newest_snapshot_date(df)
     return df.where(F.col("ingest_date") == F.lit(snapshot))
 
 
@@ -58,22 +59,57 @@ def validated_transactions(spark: SparkSession, tables_dir: str, snapshot: _dt.d
 
 
 def standardized_customers(spark: SparkSession, tables_dir: str, snapshot: _dt.date | None = None) -> DataFrame:
-    return matching.standardize_cities(validated_customers(spark, tables_dir, snapshot), city_index(spark, tables_dir))
+    """Validated customers with standardised cities; the city mapping is
+    built from a one-column scan and materialised under the work folder."""
+    extract = customer_extract(spark, tables_dir)
+    snapshot = snapshot or cleaning.newest_snapshot_date(extract)
+    return matching.standardize_cities(
+        validated_customers(spark, tables_dir, snapshot),
+        city_index(spark, tables_dir),
+        values=cleaning.cleaned_values(snapshot_of(extract, snapshot), "CIDADE"),
+        materialize_to=new_run_dir(spark, "city_mapping"),
+    )
 
 
 def standardized_transactions(spark: SparkSession, tables_dir: str, snapshot: _dt.date | None = None,
                               keep_amount_text: bool = False) -> DataFrame:
+    """Validated transactions with standardised products; the product
+    mapping is built from a one-column scan and materialised."""
+    extract = transaction_extract(spark, tables_dir)
+    snapshot = snapshot or cleaning.newest_snapshot_date(extract)
     return matching.standardize_products(
-        validated_transactions(spark, tables_dir, snapshot, keep_amount_text), matching.product_index(spark)
+        validated_transactions(spark, tables_dir, snapshot, keep_amount_text),
+        matching.product_index(spark),
+        values=cleaning.cleaned_values(snapshot_of(extract, snapshot), "PRODUTO"),
+        materialize_to=new_run_dir(spark, "product_mapping"),
     )
 
 
-def silver_customer_rows(spark: SparkSession, tables_dir: str, snapshot: _dt.date | None = None) -> DataFrame:
-    return silver.silver_customers(standardized_customers(spark, tables_dir, snapshot))
-
-
-def silver_transaction_rows(spark: SparkSession, tables_dir: str, snapshot: _dt.date | None = None) -> DataFrame:
-    return silver.silver_transactions(standardized_transactions(spark, tables_dir, snapshot, keep_amount_text=True))
+def silver_customer_rows(spark: SparkSession, tables_dir: str, snapshot: _dt.date | None = None,
+                         cities: bool = True) -> DataFrame:
+    """Silver customer rows.  With ``cities=False`` the three city-match
+    columns are NULL and no matching runs (for jobs that only use ids,
+    tiers and dates)."""
+    if cities:
+        return silver.silver_customers(standardized_customers(spark, tables_dir, snapshot))
+    rows = validated_customers(spark, tables_dir, snapshot).select(
+        "*",
+        F.lit(None).cast("string").alias("CIDADE_PADRONIZADA"),
+        F.lit(None).cast("string").alias("CITY_MATCH_KEY"),
+        F.lit(None).cast("double").alias("CITY_MATCH_SCORE"),
+    )
+    return silver.silver_customers(rows)
+
+
+def silver_transaction_rows(spark: SparkSession, tables_dir: str, snapshot: _dt.date | None = None,
+                            products: bool = True) -> DataFrame:
+    """Silver transaction rows.  With ``products=False`` the standardised
+    product is NULL and no matching runs (for jobs that only use ids, dates
+    and amounts)."""
+    if products:
+        return silver.silver_transactions(standardized_transactions(spark, tables_dir, snapshot, keep_amount_text=True))
+    rows = validated_transactions(spark, tables_dir, snapshot, keep_amount_text=True)
+    return silver.silver_transactions(rows.withColumn("PRODUTO_PADRONIZADO", F.lit(None).cast("string")))
 
 
 def gold_cube(spark: SparkSession, tables_dir: str, reference_date: _dt.date = rfv.REFERENCE_DATE) -> DataFrame:

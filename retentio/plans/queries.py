@@ -105,7 +105,7 @@ def csv_snapshot_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver transaction dates and amounts outside the allowed ranges."""
-    return quality.range_checks(flow.silver_transaction_rows(spark, tables_dir))
+    return quality.range_checks(flow.silver_transaction_rows(spark, tables_dir, products=False))
 
 
 def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,7 +304,7 @@ def load_silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver customer ids that are NULL or repeated."""
-    return silver.primary_key_violations(flow.silver_customer_rows(spark, tables_dir)).select("ID_PESSOA", "n")
+    return silver.primary_key_violations(flow.silver_customer_rows(spark, tables_dir, cities=False)).select("ID_PESSOA", "n")
 
 
 def repeated_transaction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,17 +319,20 @@ def rfv_metrics_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfv_metrics_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last date, count and amount per id (positive amounts)."""
-    return rfv.metrics_total(flow.silver_transaction_rows(spark, tables_dir))
+    return rfv.metrics_total(flow.silver_transaction_rows(spark, tables_dir, products=False))
 
 
 def customer_rfv_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall RFV scores and segment per customer row."""
-    return rfv.customer_segments(flow.silver_customer_rows(spark, tables_dir), flow.silver_transaction_rows(spark, tables_dir))
+    return rfv.customer_segments(
+        flow.silver_customer_rows(spark, tables_dir, cities=False),
+        flow.silver_transaction_rows(spark, tables_dir, products=False),
+    )
 
 
 def product_rfv_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFV scores and segment per customer row and product."""
-    return rfv.product_segments(flow.silver_customer_rows(spark, tables_dir), flow.silver_transaction_rows(spark, tables_dir))
+    return rfv.product_segments(flow.silver_customer_rows(spark, tables_dir, cities=False), flow.silver_transaction_rows(spark, tables_dir))
 
 
 # Parameters of the custom-band segmentation job.
@@ -340,7 +343,8 @@ CUSTOM_BANDS = rfv.Bands(recency=(15, 45, 90, 180), frequency=(20, 12, 6, 2), va
 def rfv_segments_custom_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall RFV segmentation with a custom reference date and bands."""
     return rfv.customer_segments(
-        flow.silver_customer_rows(spark, tables_dir), flow.silver_transaction_rows(spark, tables_dir),
+        flow.silver_customer_rows(spark, tables_dir, cities=False),
+        flow.silver_transaction_rows(spark, tables_dir, products=False),
         CUSTOM_REFERENCE_DATE, CUSTOM_BANDS,
     )
 
@@ -387,7 +391,10 @@ def negative_volume_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.orphan_transactions(flow.silver_transaction_rows(spark, tables_dir), flow.silver_customer_rows(spark, tables_dir))
+    return quality.orphan_transactions(
+        flow.silver_transaction_rows(spark, tables_dir, products=False),
+        flow.silver_customer_rows(spark, tables_dir, cities=False),
+    )
 
 
 def run_gold_sanity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,15 +423,18 @@ def segment_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.city_segment_summary(flow.silver_customer_rows(spark, tables_dir), flow.silver_transaction_rows(spark, tables_dir))
+    return reports.city_segment_summary(flow.silver_customer_rows(spark, tables_dir), flow.silver_transaction_rows(spark, tables_dir, products=False))
 
 
 def tier_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.tier_segment_summary(flow.silver_customer_rows(spark, tables_dir), flow.silver_transaction_rows(spark, tables_dir))
+    return reports.tier_segment_summary(
+        flow.silver_customer_rows(spark, tables_dir, cities=False),
+        flow.silver_transaction_rows(spark, tables_dir, products=False),
+    )
 
 
 def cross_product_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cross_product_adoption(flow.silver_customer_rows(spark, tables_dir), flow.silver_transaction_rows(spark, tables_dir))
+    return reports.cross_product_adoption(flow.silver_customer_rows(spark, tables_dir, cities=False), flow.silver_transaction_rows(spark, tables_dir))
 
 
 def store_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,12 +450,12 @@ def approx_distinct_buyers_by_product(spark: SparkSession, tables_dir: str) -> D
 
 
 def approx_customer_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_value_quantiles(rfv.metrics_total(flow.silver_transaction_rows(spark, tables_dir)))
+    return reports.approx_value_quantiles(rfv.metrics_total(flow.silver_transaction_rows(spark, tables_dir, products=False)))
 
 
 def _segments_of_snapshot(spark: SparkSession, tables_dir: str, day: _dt.date) -> DataFrame:
-    cust = flow.silver_customer_rows(spark, tables_dir, day)
-    tx = flow.silver_transaction_rows(spark, tables_dir, day)
+    cust = flow.silver_customer_rows(spark, tables_dir, day, cities=False)
+    tx = flow.silver_transaction_rows(spark, tables_dir, day, products=False)
     return rfv.customer_segments(cust, tx).select("ID_PESSOA", "cluster_rfv_total")
 
 
