@@ -82,8 +82,8 @@ def reactivation_priority(
 def segment_actions(segments: DataFrame, playbook: DataFrame) -> DataFrame:
     """Each customer row with every playbook action of its overall segment
     (NULL action when the playbook has none).  The playbook is a small
-    curated list and is broadcast."""
-    book = F.broadcast(playbook.select(F.col("segment").alias("_seg"), "action", "channel"))
+    curated table; the planner broadcasts it on its file size."""
+    book = playbook.select(F.col("segment").alias("_seg"), "action", "channel")
     joined = segments.join(book, segments["cluster_rfv_total"] == book["_seg"], "left")
     return joined.select("ID_PESSOA", "cluster_rfv_total", "rfv_score_total", "action", "channel")
 
