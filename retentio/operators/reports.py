@@ -88,16 +88,6 @@ def segment_actions(segments: DataFrame, playbook: DataFrame) -> DataFrame:
     return joined.select("ID_PESSOA", "cluster_rfv_total", "rfv_score_total", "action", "channel")
 
 
-def _with_overall(customers: DataFrame, segments_by_id: DataFrame) -> DataFrame:
-    return customers.join(segments_by_id, "ID_PESSOA", "left")
-
-
-def overall_by_id(transactions: DataFrame, reference_date=rfv.REFERENCE_DATE, bands=rfv.DEFAULT_BANDS) -> DataFrame:
-    """Overall scores keyed by non-NULL id (no customer table needed)."""
-    totals = rfv.metrics_total(transactions).where(F.col("ID_PESSOA").isNotNull())
-    return totals.select("ID_PESSOA", *rfv.total_score_columns(reference_date, bands))
-
-
 def customer_overall(customers: DataFrame, transactions: DataFrame, reference_date=rfv.REFERENCE_DATE,
                      bands=rfv.DEFAULT_BANDS) -> DataFrame:
     """Customer rows with their overall metrics, scores and segment (no
