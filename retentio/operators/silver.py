@@ -75,18 +75,16 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
-def write_silver_customers(customers: DataFrame, path: str) -> DataFrame:
+def write_silver_customers(customers: DataFrame, path: str) -> None:
     """Replace the silver customer table at ``path`` after checking the
     primary key; raises :class:`PrimaryKeyViolation` (leaving the stored
-    table untouched) when the check fails.  Returns the violations found
-    (empty on success)."""
-    violations = primary_key_violations(customers).cache()
-    bad = violations.limit(20).collect()
+    table untouched) when the check fails, naming up to 20 violating keys
+    (the full list is :func:`primary_key_violations`)."""
+    bad = primary_key_violations(customers).limit(20).collect()
     if bad:
         listed = ", ".join(f"{r['ID_PESSOA']}×{r['n']}" for r in bad)
         raise PrimaryKeyViolation(f"silver customer key check failed: {listed}")
     customers.write.mode("overwrite").parquet(path)
-    return violations
 
 
 def write_table(df: DataFrame, path: str) -> None:
