@@ -242,3 +242,61 @@ def snapshot_changes(old_customers: DataFrame, new_customers: DataFrame) -> Data
         .otherwise(F.lit("same"))
     )
     return joined.where(ok).select("ID_PESSOA", change.alias("change"), "old_nivel", "new_nivel")
+
+
+def store_segment_mix(segments: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Buying customers and their purchase value per store and overall
+    segment.  ``segments`` holds (ID_PESSOA, cluster_rfv_total) per customer
+    row; purchases are first summed per (store, customer) with partial
+    aggregation, then joined to one segment per known id."""
+    per_buyer = (
+        rfv.positive_amounts(transactions)
+        .where(F.col("ID_PESSOA").isNotNull())
+        .groupBy("NUM_LOJA", "ID_PESSOA")
+        .agg(F.sum("VALOR_TRANSACAO").alias("v"))
+    )
+    segment_of = (
+        segments.where(F.col("ID_PESSOA").isNotNull())
+        .groupBy("ID_PESSOA")
+        .agg(F.first("cluster_rfv_total").alias("cluster_rfv_total"))
+    )
+    return (
+        per_buyer.join(segment_of, "ID_PESSOA", "inner")
+        .groupBy("NUM_LOJA", "cluster_rfv_total")
+        .agg(
+            F.count(F.lit(1)).alias("n_customers"),
+            F.sum("v").cast("decimal(28,2)").alias("valor_total"),
+        )
+    )
+
+
+def reactivation_outcome(
+    old_segments: DataFrame,
+    new_transactions: DataFrame,
+    since,
+    lapsing: Sequence[str] = ("Em risco", "Adormecidos"),
+) -> DataFrame:
+    """Of the customers in a lapsing segment of an older snapshot, how many
+    made a positive purchase dated after ``since`` (the older snapshot's
+    date) according to a newer snapshot, per old segment."""
+    lapsed = (
+        old_segments.where(F.col("ID_PESSOA").isNotNull() & F.col("cluster_rfv_total").isin(*lapsing))
+        .groupBy("ID_PESSOA")
+        .agg(F.first("cluster_rfv_total").alias("segment"))
+    )
+    came_back = (
+        rfv.positive_amounts(new_transactions)
+        .where(F.col("ID_PESSOA").isNotNull() & (F.col("DATA") > F.lit(since)))
+        .select("ID_PESSOA")
+        .distinct()
+        .withColumn("back", F.lit(True))
+    )
+    return (
+        lapsed.join(came_back, "ID_PESSOA", "left")
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("n_customers"),
+            F.count_if(F.col("back")).alias("n_reactivated"),
+        )
+        .withColumn("reactivated_pct", F.lit(100.0) * F.col("n_reactivated") / F.col("n_customers"))
+    )

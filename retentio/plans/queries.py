@@ -533,3 +533,21 @@ def refresh_raw_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flow from the extracts to the stored gold cube."""
     from retentio.plans import refresh
     return refresh.refresh_raw_to_gold(spark, tables_dir, new_run_dir(spark, "refresh"))
+
+
+def store_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buying customers and value per store and overall RFV segment, to aim
+    store-level campaigns at the right segments."""
+    segments = customer_rfv_segments(spark, tables_dir).select("ID_PESSOA", "cluster_rfv_total")
+    return reports.store_segment_mix(segments, flow.silver_transaction_rows(spark, tables_dir, products=False))
+
+
+def reactivation_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers lapsing in the previous snapshot who bought again
+    after it, per lapsing segment, to measure reactivation campaigns."""
+    old, new = _two_snapshots(spark, tables_dir)
+    return reports.reactivation_outcome(
+        _segments_of_snapshot(spark, tables_dir, old),
+        flow.silver_transaction_rows(spark, tables_dir, new, products=False),
+        old,
+    )

@@ -251,3 +251,28 @@ SEGMENT_TRANSITIONS_SQL = (
     "SELECT od.s AS old_segment, nd.s AS new_segment, count(*) AS n_customers FROM od JOIN nd USING (ID_PESSOA) "
     "GROUP BY od.s, nd.s"
 )
+
+STORE_SEGMENT_MIX_SQL = (
+    f"WITH seg AS ({OVERALL_CUSTOMER_SEGMENTS_SQL}), "
+    "s AS (SELECT ID_PESSOA, any_value(cluster_rfv_total) AS c FROM seg WHERE ID_PESSOA IS NOT NULL GROUP BY ID_PESSOA), "
+    f"p AS (WITH {_silver_tx_cte()} SELECT NUM_LOJA, ID_PESSOA, sum(VALOR_TRANSACAO) AS v FROM st "
+    "WHERE VALOR_TRANSACAO > 0 AND ID_PESSOA IS NOT NULL GROUP BY NUM_LOJA, ID_PESSOA) "
+    "SELECT NUM_LOJA, c AS cluster_rfv_total, count(*) AS n_customers, CAST(sum(v) AS DECIMAL(28,2)) AS valor_total "
+    "FROM p JOIN s USING (ID_PESSOA) GROUP BY NUM_LOJA, c"
+)
+
+_PREVIOUS_CUSTOMER_SNAPSHOT = (
+    "(SELECT max(ingest_date) FROM customer_extract "
+    "WHERE ingest_date < (SELECT max(ingest_date) FROM customer_extract))"
+)
+
+REACTIVATION_OUTCOME_SQL = (
+    f"WITH o AS ({_segments_sql(snapshot='previous')}), "
+    "lapsed AS (SELECT ID_PESSOA, any_value(cluster_rfv_total) AS segment FROM o "
+    "WHERE ID_PESSOA IS NOT NULL AND cluster_rfv_total IN ('Em risco', 'Adormecidos') GROUP BY ID_PESSOA), "
+    f"back AS (WITH {_silver_tx_cte('newest')} SELECT DISTINCT ID_PESSOA FROM st "
+    f"WHERE VALOR_TRANSACAO > 0 AND ID_PESSOA IS NOT NULL AND DATA > {_PREVIOUS_CUSTOMER_SNAPSHOT}) "
+    "SELECT segment, count(*) AS n_customers, count(back.ID_PESSOA) AS n_reactivated, "
+    "100.0 * count(back.ID_PESSOA) / count(*) AS reactivated_pct "
+    "FROM lapsed LEFT JOIN back USING (ID_PESSOA) GROUP BY segment"
+)
