@@ -3,7 +3,7 @@ key check, and the incremental customer merge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions import parse
@@ -91,6 +91,3 @@ def write_table(df: DataFrame, path: str) -> None:
     """Replace a table at ``path`` in full."""
     df.write.mode("overwrite").parquet(path)
 
-
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

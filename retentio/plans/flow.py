@@ -22,10 +22,6 @@ from retentio.operators import cleaning, matching, rfv, silver
 from retentio.session import new_run_dir
 from retentio.sources import tables
 
-CUSTOMER_COLUMNS_OUT = ["ID_PESSOA", "CIDADE", "NIVEL_CLIENTE", "DATA_ALTERACAO_NIVEL", "OBSERVACAO", "INGEST_DATE"]
-TRANSACTION_COLUMNS_OUT = ["ID_PESSOA", "DATA", "PRODUTO", "VALOR_TRANSACAO", "NUM_LOJA", "INGEST_DATE"]
-
-
 def customer_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, tables.CUSTOMER_EXTRACT)
 

@@ -22,9 +22,6 @@ from retentio.sources import landing, sinks, tables
 
 log = logging.getLogger(__name__)
 
-CUSTOMER_RAW_COLUMNS = ["id_pessoa", "cidade", "nivel_cliente", "data_alteracao_nivel", "observacao", "ingest_date"]
-
-
 def _landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, tables.LANDING_FILES)
 

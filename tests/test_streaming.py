@@ -3,7 +3,6 @@
 import tempfile
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from retentio.plans import flow
 from retentio.streaming import transactions as st

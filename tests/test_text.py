@@ -1,8 +1,5 @@
 """Cleaning, key and label expressions against plain-Python statements."""
 
-import unicodedata
-
-import pytest
 from pyspark.sql import functions as F
 
 from retentio.functions import parse, text
