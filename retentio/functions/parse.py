@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 # Accepted date forms: ISO year-month-day (optionally with a time of day) and
 # US month/day/year.
-_ISO_DATE = r"^\d{4}-\d{1,2}-\d{1,2}$"
-_ISO_DATETIME = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}$"
-_US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_ISO_PARTS = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{2}):(\d{2}))?$"
+_US_PARTS = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 # A plain decimal number with an optional exponent: no commas, currency signs,
 # inner spaces, NaN or infinity.
@@ -27,13 +26,23 @@ _ID_PATTERN = r"^([+-]?\d+)(\.0*)?$"
 def parse_timestamp(col: Column) -> Column:
     """Parse cleaned date text to TIMESTAMP_NTZ.  Accepted: ``yyyy-M-d``,
     ``yyyy-M-d H:mm:ss`` and ``M/d/yyyy``; the value must be a real calendar
-    date and time.  Anything else is NULL; the result depends on the row
-    only."""
-    return (
-        F.when(col.rlike(_ISO_DATE), F.try_to_timestamp(col, F.lit("yyyy-M-d")))
-        .when(col.rlike(_ISO_DATETIME), F.try_to_timestamp(col, F.lit("yyyy-M-d H:mm:ss")))
-        .when(col.rlike(_US_DATE), F.try_to_timestamp(col, F.lit("M/d/yyyy")))
-        .cast("timestamp_ntz")
+    date and time (year 1 or later, no 24th hour, no 60th second).
+    Anything else is NULL.
+    The fields are taken from the text and assembled without any time zone,
+    so the result depends on the row only, never on the session."""
+    def part(pattern: str, idx: int) -> Column:
+        return F.regexp_extract(col, pattern, idx).try_cast("int")
+
+    iso, us = col.rlike(_ISO_PARTS), col.rlike(_US_PARTS)
+    year = F.when(iso, part(_ISO_PARTS, 1)).when(us, part(_US_PARTS, 3))
+    month = F.when(iso, part(_ISO_PARTS, 2)).when(us, part(_US_PARTS, 1))
+    day = F.when(iso, part(_ISO_PARTS, 3)).when(us, part(_US_PARTS, 2))
+    hour = F.when(iso, F.coalesce(part(_ISO_PARTS, 4), F.lit(0))).otherwise(F.lit(0))
+    minute = F.when(iso, F.coalesce(part(_ISO_PARTS, 5), F.lit(0))).otherwise(F.lit(0))
+    second = F.when(iso, F.coalesce(part(_ISO_PARTS, 6), F.lit(0))).otherwise(F.lit(0))
+    return F.when(
+        (iso | us) & (second < 60) & (year >= 1),
+        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
     )
 
 

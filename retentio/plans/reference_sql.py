@@ -30,7 +30,8 @@ def _is_missing(col: str) -> str:
 
 def _timestamp(col: str) -> str:
     return (
-        f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+        f"CASE WHEN regexp_full_match({col}, '0000[-/].*|.*/0000') THEN NULL "
+        f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
         f"THEN try_strptime({col}, '%Y-%m-%d') "
         f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}') "
         f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') "
