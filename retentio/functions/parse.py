@@ -27,22 +27,23 @@ def parse_timestamp(col: Column) -> Column:
     """Parse cleaned date text to TIMESTAMP_NTZ.  Accepted: ``yyyy-M-d``,
     ``yyyy-M-d H:mm:ss`` and ``M/d/yyyy``; the value must be a real calendar
     date and time (year 1 or later, no 24th hour, no 60th second).
-    Anything else is NULL.
-    The fields are taken from the text and assembled without any time zone,
-    so the result depends on the row only, never on the session."""
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(col, pattern, idx).try_cast("int")
-
-    iso, us = col.rlike(_ISO_PARTS), col.rlike(_US_PARTS)
-    year = F.when(iso, part(_ISO_PARTS, 1)).when(us, part(_US_PARTS, 3))
-    month = F.when(iso, part(_ISO_PARTS, 2)).when(us, part(_US_PARTS, 1))
-    day = F.when(iso, part(_ISO_PARTS, 3)).when(us, part(_US_PARTS, 2))
-    hour = F.when(iso, F.coalesce(part(_ISO_PARTS, 4), F.lit(0))).otherwise(F.lit(0))
-    minute = F.when(iso, F.coalesce(part(_ISO_PARTS, 5), F.lit(0))).otherwise(F.lit(0))
-    second = F.when(iso, F.coalesce(part(_ISO_PARTS, 6), F.lit(0))).otherwise(F.lit(0))
-    return F.when(
-        (iso | us) & (second < 60) & (year >= 1),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
+    Anything else is NULL.  The fields are taken from the text and assembled
+    without any time zone, so the result depends on the row only, never on
+    the session."""
+    us_parts = F.split(col, "/")
+    fields = (
+        F.when(col.rlike(_ISO_PARTS), F.split(col, "[- :]"))
+        .when(col.rlike(_US_PARTS), F.array(us_parts[2], us_parts[0], us_parts[1]))
+    ).try_cast("array<int>")
+    year = F.try_element_at(fields, F.lit(1))
+    second = F.coalesce(F.try_element_at(fields, F.lit(6)), F.lit(0))
+    return F.try_make_timestamp_ntz(
+        F.when(year >= 1, year),
+        F.try_element_at(fields, F.lit(2)),
+        F.try_element_at(fields, F.lit(3)),
+        F.coalesce(F.try_element_at(fields, F.lit(4)), F.lit(0)),
+        F.coalesce(F.try_element_at(fields, F.lit(5)), F.lit(0)),
+        F.when(second < 60, second),
     )
 
 
