@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 # Accepted date forms: ISO year-month-day (optionally with a time of day) and
 # US month/day/year.
-_ISO_PARTS = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{2}):(\d{2}))?$"
-_US_PARTS = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+# Year 0000 is not a calendar year.
+_ISO_DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$"
+_ISO_DATETIME = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}$"
+_US_DATE = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}$"
 
 # A plain decimal number with an optional exponent: no commas, currency signs,
 # inner spaces, NaN or infinity.
@@ -26,24 +28,23 @@ _ID_PATTERN = r"^([+-]?\d+)(\.0*)?$"
 def parse_timestamp(col: Column) -> Column:
     """Parse cleaned date text to TIMESTAMP_NTZ.  Accepted: ``yyyy-M-d``,
     ``yyyy-M-d H:mm:ss`` and ``M/d/yyyy``; the value must be a real calendar
-    date and time (year 1 or later, no 24th hour, no 60th second).
-    Anything else is NULL.  The fields are taken from the text and assembled
-    without any time zone, so the result depends on the row only, never on
-    the session."""
-    us_parts = F.split(col, "/")
-    fields = (
-        F.when(col.rlike(_ISO_PARTS), F.split(col, "[- :]"))
-        .when(col.rlike(_US_PARTS), F.array(us_parts[2], us_parts[0], us_parts[1]))
-    ).try_cast("array<int>")
-    year = F.try_element_at(fields, F.lit(1))
-    second = F.coalesce(F.try_element_at(fields, F.lit(6)), F.lit(0))
-    return F.try_make_timestamp_ntz(
-        F.when(year >= 1, year),
-        F.try_element_at(fields, F.lit(2)),
-        F.try_element_at(fields, F.lit(3)),
-        F.coalesce(F.try_element_at(fields, F.lit(4)), F.lit(0)),
-        F.coalesce(F.try_element_at(fields, F.lit(5)), F.lit(0)),
-        F.when(second < 60, second),
+    date and time (year 1 or later, no 24th hour, no 60th minute or
+    second).  Anything else is NULL.  Dates are parsed as dates and times added as intervals, so no
+    time zone is involved and the result depends on the row only."""
+    def as_midnight(text: Column, fmt: str) -> Column:
+        return F.try_to_date(text, fmt).cast("timestamp_ntz")
+
+    hms = F.split(F.substring_index(col, " ", -1), ":")
+    hour, minute, second = (hms[i].try_cast("int") for i in range(3))
+    with_time = F.when(
+        (hour < 24) & (minute < 60) & (second < 60),
+        as_midnight(F.substring_index(col, " ", 1), "yyyy-M-d")
+        + F.make_dt_interval(F.lit(0), hour, minute, second.cast("decimal(18,6)")),
+    )
+    return (
+        F.when(col.rlike(_ISO_DATE), as_midnight(col, "yyyy-M-d"))
+        .when(col.rlike(_ISO_DATETIME), with_time)
+        .when(col.rlike(_US_DATE), as_midnight(col, "M/d/yyyy"))
     )
 
 
