@@ -117,3 +117,18 @@ def test_tier_rounding(spark):
     df = spark.createDataFrame([(2.5,), (-2.5,), (3.0,), (1234567.0,), (None,)], "d double")
     got = [r[0] for r in df.select(parse.round_tier(F.col("d"))).collect()]
     assert got == [Decimal("3"), Decimal("-3"), Decimal("3"), None, None]
+
+
+def test_parsed_dates_do_not_depend_on_the_session_time_zone(spark):
+    import datetime as dt
+    # 2018-11-04 00:00 does not exist as local time in America/Sao_Paulo
+    # (clocks jumped to 01:00); a wall-clock value must still keep it.
+    values = ["2018-11-04", "2018-11-04 00:30:00", "11/4/2018"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        got = [r[0] for r in df.select(parse.parse_timestamp(F.col("s"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2018, 11, 4), dt.datetime(2018, 11, 4, 0, 30), dt.datetime(2018, 11, 4)]
