@@ -14,14 +14,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.functions import text
-from retentio.operators import cleaning, matching, quality, reports, rfv, silver
-from retentio.plans import flow
+from retentio.functions import parse, text
+from retentio.operators import cleaning, matching, merge, quality, reports, rfv, silver
+from retentio.plans import flow, refresh
 from retentio.session import new_run_dir
 from retentio.sources import landing, sinks, tables
+from retentio.streaming import transactions as st
 
 log = logging.getLogger(__name__)
 
+
 def _landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, tables.LANDING_FILES)
 
@@ -53,14 +55,12 @@ def drop_empty_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw transaction date text beside its parsed timestamp."""
-    from retentio.functions import parse
     df = flow.transaction_extract(spark, tables_dir)
     return df.select("data", parse.parse_timestamp(text.clean_text(F.col("data"))).alias("DATA"))
 
 
 def coerce_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw transaction amount text beside its double and cents values."""
-    from retentio.functions import parse
     df = flow.transaction_extract(spark, tables_dir)
     cleaned = text.clean_text(F.col("valor_transacao"))
     return df.select(
@@ -365,6 +365,7 @@ def _gold_inputs(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataF
 
 
 def row_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold cube rows beside silver customer rows (over stored silver and gold)."""
     cust, _tx, cube = _gold_inputs(spark, tables_dir, new_run_dir(spark, "checks"))
     return quality.row_count_reconciliation(cube, cust)
 
@@ -375,6 +376,7 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def critical_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold cube rows with a missing id, city or tier."""
     return quality.critical_null_counts(flow.gold_cube(spark, tables_dir))
 
 
@@ -384,10 +386,12 @@ def customer_volume_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def negative_volume_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide-table rows with a negative total or per-product volume."""
     return quality.negative_volume_counts(customer_volume_pivot(spark, tables_dir))
 
 
 def orphan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver transactions whose id matches no silver customer."""
     return quality.orphan_transactions(
         flow.silver_transaction_rows(spark, tables_dir, products=False),
         flow.silver_customer_rows(spark, tables_dir, cities=False),
@@ -406,6 +410,7 @@ def run_gold_sanity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def product_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, value and mean scores per product and product segment."""
     return reports.product_engagement(flow.gold_cube(spark, tables_dir))
 
 
@@ -415,15 +420,18 @@ def reactivation_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playbook actions of each customer's overall segment."""
     playbook = tables.read_table(spark, tables_dir, tables.SEGMENT_PLAYBOOK)
     return reports.segment_actions(customer_rfv_segments(spark, tables_dir), playbook)
 
 
 def city_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, value and mean score per standardised city and segment."""
     return reports.city_segment_summary(flow.silver_customer_rows(spark, tables_dir), flow.silver_transaction_rows(spark, tables_dir, products=False))
 
 
 def tier_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, value and mean recency per tier and segment."""
     return reports.tier_segment_summary(
         flow.silver_customer_rows(spark, tables_dir, cities=False),
         flow.silver_transaction_rows(spark, tables_dir, products=False),
@@ -431,22 +439,27 @@ def tier_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_product_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First purchase of each canonical product and the adoption path per customer."""
     return reports.cross_product_adoption(flow.silver_customer_rows(spark, tables_dir, cities=False), flow.silver_transaction_rows(spark, tables_dir))
 
 
 def store_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, value and buyers per store text and product."""
     return reports.store_product_summary(flow.silver_transaction_rows(spark, tables_dir))
 
 
 def monthly_product_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly purchases, value and buyers per canonical product."""
     return reports.monthly_product_trend(flow.silver_transaction_rows(spark, tables_dir))
 
 
 def approx_distinct_buyers_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buyers per product (HyperLogLog++, one pass)."""
     return reports.approx_distinct_buyers_by_product(flow.silver_transaction_rows(spark, tables_dir))
 
 
 def approx_customer_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of customers' overall purchase value."""
     return reports.approx_value_quantiles(rfv.metrics_total(flow.silver_transaction_rows(spark, tables_dir, products=False)))
 
 
@@ -485,14 +498,12 @@ def customer_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------------------
 
 def _extract_stream(spark: SparkSession, tables_dir: str):
-    from retentio.streaming import transactions as st
     return st.read_stream(spark, tables_dir, f"{tables.TRANSACTION_EXTRACT}.parquet")
 
 
 def transaction_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver transaction rows of every snapshot, loaded by a stream that is
     run, then restarted from its checkpoint."""
-    from retentio.streaming import transactions as st
     root = new_run_dir(spark, "stream_silver")
     for _ in range(2):
         stream = _extract_stream(spark, tables_dir)
@@ -506,7 +517,6 @@ STREAM_SNAPSHOT = _dt.date(2024, 2, 1)
 def streaming_customer_rfv_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer running totals of one snapshot kept by a stateful stream,
     run, then restarted from its checkpoint."""
-    from retentio.streaming import transactions as st
     root = new_run_dir(spark, "stream_metrics")
     for _ in range(2):
         stream = _extract_stream(spark, tables_dir)
@@ -517,7 +527,6 @@ def streaming_customer_rfv_metrics(spark: SparkSession, tables_dir: str) -> Data
 def silver_customers_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver customers of the older snapshot merged with the newer by id
     (the newer merged twice: the second merge changes nothing)."""
-    from retentio.operators import merge
     old, new = _two_snapshots(spark, tables_dir)
     path = new_run_dir(spark, "silver_customers_merged")
     merge.merge_snapshot(spark, flow.silver_customer_rows(spark, tables_dir, old), path)
@@ -528,7 +537,6 @@ def silver_customers_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_raw_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flow from the extracts to the stored gold cube."""
-    from retentio.plans import refresh
     return refresh.refresh_raw_to_gold(spark, tables_dir, new_run_dir(spark, "refresh"))
 
 
