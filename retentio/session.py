@@ -16,8 +16,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  AQE coalesces small shuffles, splits skewed
 # join partitions and turns joins whose build side proves small at run time
-# into broadcast joins; Parquet MIN/MAX/COUNT can be answered from footers.
+# into broadcast joins; Parquet MIN/MAX/COUNT can be answered from footers;
+# streaming state (one entry per customer) lives in RocksDB on local disk
+# instead of the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
