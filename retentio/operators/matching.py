@@ -2,14 +2,15 @@
 
 Plan shape (for both cities and products)::
 
-    rows ──distinct raw text (map-side partial aggregation)──► match keys
-         ──distinct non-empty keys × canonical index (broadcast, size checked)──►
-         scores (pandas UDF on distinct pairs only) ──max_by per key──► best
-    rows ◄──join back on the raw text (AQE: broadcast when small, else a
-            sort-merge join with skew splitting)── mapping
-
-Only distinct keys are ever scored, so the Python scorer sees a tiny fraction
-of the rows; everything else stays in JVM expressions.
+    values ──distinct raw text (map-side partial aggregation)──► match keys
+           ──keys × canonical index (broadcast by the planner on its size)──►
+           scores (pandas UDF on distinct pairs only) ──max_by per key──► best
+           ──written as a small mapping table and read back
+    rows ◄──join on the raw text (broadcast hash join when the mapping is
+            small, else a sort-merge join with AQE skew splitting)── mapping
+
+Only distinct spellings are ever keyed and scored, so the Python scorer sees
+a tiny fraction of the rows; everything else stays in JVM expressions.
 """
 
 from __future__ import annotations
