@@ -14,6 +14,7 @@ date, a run number) and bounded check results.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,12 +109,20 @@ def silver_transaction_rows(spark: SparkSession, tables_dir: str, snapshot: _dt.
     return silver.silver_transactions(rows.withColumn("PRODUTO_PADRONIZADO", F.lit(None).cast("string")))
 
 
+def silver_rows(spark: SparkSession, tables_dir: str, snapshot: _dt.date | None = None,
+                cities: bool = True, products: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Silver customer and transaction rows.  Their preparation (snapshot
+    date, label mapping) consists of independent Spark jobs, so the two
+    sides are prepared from two driver threads at once."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(silver_customer_rows, spark, tables_dir, snapshot, cities)
+        transactions = pool.submit(silver_transaction_rows, spark, tables_dir, snapshot, products)
+        return customers.result(), transactions.result()
+
+
 def gold_cube(spark: SparkSession, tables_dir: str, reference_date: _dt.date = rfv.REFERENCE_DATE) -> DataFrame:
-    return rfv.rfv_cube(
-        silver_customer_rows(spark, tables_dir),
-        silver_transaction_rows(spark, tables_dir),
-        reference_date,
-    )
+    customers, transactions = silver_rows(spark, tables_dir)
+    return rfv.rfv_cube(customers, transactions, reference_date)
 
 
 def snapshot_dates(df: DataFrame) -> list[_dt.date]:

@@ -321,15 +321,12 @@ def rfv_metrics_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_rfv_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall RFV scores and segment per customer row."""
-    return rfv.customer_segments(
-        flow.silver_customer_rows(spark, tables_dir, cities=False),
-        flow.silver_transaction_rows(spark, tables_dir, products=False),
-    )
+    return rfv.customer_segments(*flow.silver_rows(spark, tables_dir, cities=False, products=False))
 
 
 def product_rfv_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RFV scores and segment per customer row and product."""
-    return rfv.product_segments(flow.silver_customer_rows(spark, tables_dir, cities=False), flow.silver_transaction_rows(spark, tables_dir))
+    return rfv.product_segments(*flow.silver_rows(spark, tables_dir, cities=False))
 
 
 # Parameters of the custom-band segmentation job.
@@ -356,8 +353,9 @@ def build_gold_rfv_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _gold_inputs(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Silver customers, silver transactions and the cube, materialised once
     under ``root`` so later checks reuse them instead of recomputing."""
-    silver.write_table(flow.silver_customer_rows(spark, tables_dir), f"{root}/silver_customers")
-    silver.write_table(flow.silver_transaction_rows(spark, tables_dir), f"{root}/silver_transactions")
+    customers, transactions = flow.silver_rows(spark, tables_dir)
+    silver.write_table(customers, f"{root}/silver_customers")
+    silver.write_table(transactions, f"{root}/silver_transactions")
     cust = spark.read.parquet(f"{root}/silver_customers")
     tx = spark.read.parquet(f"{root}/silver_transactions")
     silver.write_table(rfv.rfv_cube(cust, tx), f"{root}/gold_cube")
@@ -382,7 +380,7 @@ def critical_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_volume_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide per-customer volumes: total, digital top-up and prepaid voucher."""
-    return reports.customer_volume_pivot(flow.silver_customer_rows(spark, tables_dir), flow.silver_transaction_rows(spark, tables_dir))
+    return reports.customer_volume_pivot(*flow.silver_rows(spark, tables_dir))
 
 
 def negative_volume_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,7 +425,7 @@ def segment_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, value and mean score per standardised city and segment."""
-    return reports.city_segment_summary(flow.silver_customer_rows(spark, tables_dir), flow.silver_transaction_rows(spark, tables_dir, products=False))
+    return reports.city_segment_summary(*flow.silver_rows(spark, tables_dir, products=False))
 
 
 def tier_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,7 +438,7 @@ def tier_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_product_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First purchase of each canonical product and the adoption path per customer."""
-    return reports.cross_product_adoption(flow.silver_customer_rows(spark, tables_dir, cities=False), flow.silver_transaction_rows(spark, tables_dir))
+    return reports.cross_product_adoption(*flow.silver_rows(spark, tables_dir, cities=False))
 
 
 def store_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

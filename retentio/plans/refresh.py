@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,31 +22,44 @@ from retentio.sources import sinks
 log = logging.getLogger(__name__)
 
 
-def refresh_raw_to_gold(
-    spark: SparkSession,
-    tables_dir: str,
-    out_root: str,
-    reference_date: _dt.date = rfv.REFERENCE_DATE,
-) -> DataFrame:
-    """Run validate → standardise → silver → gold → checks and return the
-    stored gold cube."""
-    # Validated snapshots: typed Parquet for the next stage, CSV for people.
+def _customer_branch(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """Validated customers (typed Parquet for the next stage, CSV for
+    people), then standardised cities and the city mapping audit."""
     v_cust = sinks.write_parquet_by_date(flow.validated_customers(spark, tables_dir), f"{out_root}/validated/clientes")
     sinks.write_csv_snapshot(v_cust, f"{out_root}/validated_csv/clientes")
-    v_tx = sinks.write_parquet_by_date(
-        flow.validated_transactions(spark, tables_dir, keep_amount_text=True), f"{out_root}/validated/transacoes"
-    )
-    sinks.write_csv_snapshot(v_tx.drop(cleaning.text_column("VALOR_TRANSACAO")), f"{out_root}/validated_csv/transacoes")
-
-    # Standardised (final) tables and the city mapping audit.
     f_cust = sinks.write_parquet_by_date(
         matching.standardize_cities(v_cust, flow.city_index(spark, tables_dir)), f"{out_root}/final/clientes"
     )
     matching.mapping_audit(f_cust).write.mode("overwrite").parquet(f"{out_root}/final/city_mapping_audit")
-    f_tx = sinks.write_parquet_by_date(
+    return f_cust
+
+
+def _transaction_branch(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """Validated transactions (the cleaned amount text rides along for exact
+    cents), then standardised products."""
+    v_tx = sinks.write_parquet_by_date(
+        flow.validated_transactions(spark, tables_dir, keep_amount_text=True), f"{out_root}/validated/transacoes"
+    )
+    sinks.write_csv_snapshot(v_tx.drop(cleaning.text_column("VALOR_TRANSACAO")), f"{out_root}/validated_csv/transacoes")
+    return sinks.write_parquet_by_date(
         matching.standardize_products(v_tx, matching.product_index(spark)), f"{out_root}/final/transacoes"
     )
 
+
+def refresh_raw_to_gold(
+    spark: SparkSession,
+    tables_dir: str,
+    out_root: str,
+    reference_date: _dt.date = rfv.REFERENCE_DATE,
+) -> DataFrame:
+    """Run validate → standardise → silver → gold → checks and return the
+    stored gold cube.  The customer and transaction branches are independent
+    until the silver stage and run from two driver threads at once."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(_customer_branch, spark, tables_dir, out_root)
+        transactions = pool.submit(_transaction_branch, spark, tables_dir, out_root)
+        f_cust, f_tx = customers.result(), transactions.result()
+
     # Silver: transactions replaced in full; customers only when the key holds.
     s_tx_path = f"{out_root}/silver/transacoes"
     silver.write_table(silver.silver_transactions(f_tx), s_tx_path)
