@@ -277,3 +277,9 @@ REACTIVATION_OUTCOME_SQL = (
     "100.0 * count(back.ID_PESSOA) / count(*) AS reactivated_pct "
     "FROM lapsed LEFT JOIN back USING (ID_PESSOA) GROUP BY segment"
 )
+
+SEGMENT_ACTIONS_SQL = (
+    f"WITH seg AS ({OVERALL_CUSTOMER_SEGMENTS_SQL}) "
+    "SELECT seg.ID_PESSOA, seg.cluster_rfv_total, seg.rfv_score_total, p.action, p.channel "
+    "FROM seg LEFT JOIN segment_playbook p ON seg.cluster_rfv_total = p.segment"
+)
