@@ -1,0 +1 @@
+"""Column expressions: text cleaning, match keys, parsing, fuzzy scoring."""

@@ -1,0 +1 @@
+"""DataFrame steps: cleaning, matching, silver, RFV, quality, reports, merge."""
