@@ -274,7 +274,7 @@ REACTIVATION_OUTCOME_SQL = (
     f"back AS (WITH {_silver_tx_cte('newest')} SELECT DISTINCT ID_PESSOA FROM st "
     f"WHERE VALOR_TRANSACAO > 0 AND ID_PESSOA IS NOT NULL AND DATA > {_PREVIOUS_CUSTOMER_SNAPSHOT}) "
     "SELECT segment, count(*) AS n_customers, count(back.ID_PESSOA) AS n_reactivated, "
-    "100.0 * count(back.ID_PESSOA) / count(*) AS reactivated_pct "
+    "CAST(100.0 * count(back.ID_PESSOA) / count(*) AS DOUBLE) AS reactivated_pct "
     "FROM lapsed LEFT JOIN back USING (ID_PESSOA) GROUP BY segment"
 )
 
