@@ -300,3 +300,14 @@ def reactivation_outcome(
         )
         .withColumn("reactivated_pct", F.lit(100.0) * F.col("n_reactivated") / F.col("n_customers"))
     )
+
+
+def rfv_score_grid(segments: DataFrame) -> DataFrame:
+    """Customer rows and overall value per (R, F, V) score combination with
+    the segment it falls in: the grid used to review the band edges."""
+    return segments.groupBy(
+        "r_score_total", "f_score_total", "v_score_total", "rfv_score_total", "cluster_rfv_total"
+    ).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.sum("valor_total_geral").cast("decimal(28,2)").alias("valor_total"),
+    )

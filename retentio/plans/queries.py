@@ -554,3 +554,8 @@ def reactivation_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
         flow.silver_transaction_rows(spark, tables_dir, new, products=False),
         old,
     )
+
+
+def rfv_score_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and value per combination of overall R, F and V scores."""
+    return reports.rfv_score_grid(customer_rfv_segments(spark, tables_dir))

@@ -283,3 +283,10 @@ SEGMENT_ACTIONS_SQL = (
     "SELECT seg.ID_PESSOA, seg.cluster_rfv_total, seg.rfv_score_total, p.action, p.channel "
     "FROM seg LEFT JOIN segment_playbook p ON seg.cluster_rfv_total = p.segment"
 )
+
+RFV_SCORE_GRID_SQL = (
+    f"WITH seg AS ({OVERALL_CUSTOMER_SEGMENTS_SQL}) "
+    "SELECT r_score_total, f_score_total, v_score_total, rfv_score_total, cluster_rfv_total, "
+    "count(*) AS n_customers, CAST(sum(valor_total_geral) AS DECIMAL(28,2)) AS valor_total "
+    "FROM seg GROUP BY r_score_total, f_score_total, v_score_total, rfv_score_total, cluster_rfv_total"
+)
