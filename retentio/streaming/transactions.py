@@ -44,20 +44,27 @@ def read_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def silver_rows(batch: DataFrame) -> DataFrame:
+def silver_rows(batch: DataFrame, mapping_path: str | None = None) -> DataFrame:
     """Row-by-row silver typing of raw transaction rows of any snapshot:
-    cleaning, product standardisation and money rounding."""
+    cleaning, product standardisation and money rounding.  With
+    ``mapping_path`` the batch's product mapping is written there first, so
+    joining it is a broadcast decided on its real size."""
     spark = batch.sparkSession
     cleaned = cleaning.clean_snapshot(batch, cleaning.TRANSACTION_SPEC, ("VALOR_TRANSACAO",))
-    standardized = matching.standardize_products(cleaned, matching.product_index(spark))
+    standardized = matching.standardize_products(
+        cleaned, matching.product_index(spark), materialize_to=mapping_path
+    )
     return silver.silver_transactions(standardized)
 
 
 def stream_to_silver(stream: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Start the silver load of a transaction stream; returns the query."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The mapping sits under a folder whose name starts with "_", which
+        # readers of the output table skip.
+        mapping = f"{output_path}/_product_mappings/batch_id={batch_id}"
         (
-            silver_rows(batch)
+            silver_rows(batch, mapping)
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
