@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -354,8 +355,13 @@ def _gold_inputs(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataF
     """Silver customers, silver transactions and the cube, materialised once
     under ``root`` so later checks reuse them instead of recomputing."""
     customers, transactions = flow.silver_rows(spark, tables_dir)
-    silver.write_table(customers, f"{root}/silver_customers")
-    silver.write_table(transactions, f"{root}/silver_transactions")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(silver.write_table, customers, f"{root}/silver_customers"),
+            pool.submit(silver.write_table, transactions, f"{root}/silver_transactions"),
+        ]
+        for w in writes:
+            w.result()
     cust = spark.read.parquet(f"{root}/silver_customers")
     tx = spark.read.parquet(f"{root}/silver_transactions")
     silver.write_table(rfv.rfv_cube(cust, tx), f"{root}/gold_cube")
@@ -363,9 +369,9 @@ def _gold_inputs(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataF
 
 
 def row_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold cube rows beside silver customer rows (over stored silver and gold)."""
-    cust, _tx, cube = _gold_inputs(spark, tables_dir, new_run_dir(spark, "checks"))
-    return quality.row_count_reconciliation(cube, cust)
+    """Gold cube rows beside silver customer rows."""
+    customers, transactions = flow.silver_rows(spark, tables_dir)
+    return quality.row_count_reconciliation(rfv.rfv_cube(customers, transactions), customers)
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
