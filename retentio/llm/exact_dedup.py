@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 from retentio.llm.tables import stored
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The state lies on disk; its many small stores allocate no space ahead and save changes only.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def sha256_of(text: Column) -> Column:
@@ -43,13 +48,15 @@ def absorb(spark: SparkSession, path: str, checkpoint: str,
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
     ).groupBy("digest").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.struct("doc_id", "file", "row")).alias("last"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         (seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def state(spark: SparkSession, checkpoint: str) -> DataFrame:
