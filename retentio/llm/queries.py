@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import bpe, exact_dedup, fingerprints, licenses, line_dedup, packing, toxicity
+from retentio.llm import bpe, exact_dedup, fingerprints, jaccard_join, licenses, line_dedup, packing, toxicity
 from retentio.llm.tables import documents, labels, stored
 from retentio.session import new_run_dir
 
@@ -94,3 +94,8 @@ def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.as_text(F.col("own")).alias("fingerprint"), fingerprints.as_text(F.col("edited")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with at least 90 % of their three-word shingles in common, directly or through others."""
+    return jaccard_join.near_duplicates(documents(spark, tables_dir), n=3, percent=90)
