@@ -213,6 +213,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         chosen = F.pmod(F.xxhash64("node", F.lit(level)), F.ceil(F.col("left") / F.lit(4**level))) == 0
         pivots = stored(outside.where(chosen).select("region", F.col("node").alias("pivot")).unionByName(
             outside.groupBy("region").agg(F.min("node").alias("pivot"))).distinct(), "pivots")
+        members = members.select("region", "node", "size")
         level += 1
     links = stored(links, "links")
     roots = components(links)
