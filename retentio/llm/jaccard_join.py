@@ -8,10 +8,12 @@ about a few pivots settles most other pairs by the triangle inequality:
    n-grams in any fixed order, so each such n-gram is a region.  The order puts
    frequent n-grams last, which keeps unrelated documents out of each other's
    regions; it is free to choose and never costs a link.
-3. The most typical document of each region is its pivot.  The distance of all
-   others to it is computed.  Whoever lies within the limit is linked to it, and
-   the members linked to one pivot need no comparison among themselves.
-4. The others form smaller regions, joined in the same way with new pivots.
+3. Regions of a few documents are compared pair by pair, where size and the
+   n-gram's place in both orders leave a link possible.
+4. The most typical document of a larger region is its pivot.  The distance of
+   all others to it is computed.  Whoever lies within the limit is linked to it,
+   and the members linked to one pivot need no comparison among themselves.
+5. The others form smaller regions, joined in the same way with new pivots.
    Members that already have a component come along where the triangle
    inequality leaves a link possible: where both distances to the old pivot
    differ by no more than the limit.
@@ -37,7 +39,7 @@ from retentio.llm.words import HashedWords
 FREQUENT, MOST_FREQUENT = 5, 100_000
 #: Comparisons with one pivot that share a task.
 SHARE = 4000
-#: Regions up to this size are settled pair by pair after their first pivot.
+#: Regions up to this size are settled pair by pair.
 SMALL = 8
 
 
@@ -77,7 +79,7 @@ def _sets(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _regions(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """region, node, size and rare (how many of its n-grams aren't frequent).
+    """region, node, size and at, the number of the node's n-grams before this one.
 
     ``frequent``: sorted n-grams and, beside them, their ranks by frequency."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -85,7 +87,7 @@ def _regions(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> Dat
     def first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = shared.value
         for batch in batches:
-            regions, nodes, lengths, sizes, rares = [], [], [], [], []
+            regions, nodes, lengths, sizes = [], [], [], []
             for text in batch.column(0).to_pylist():
                 found = shingles(text, n)
                 if not len(found):
@@ -100,14 +102,12 @@ def _regions(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> Dat
                 lengths.append(len(first))
                 nodes.append(_digest(found))
                 sizes.append(len(found))
-                rares.append(int((late == 0).sum()))
             if regions:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(regions).view(np.int64)),
-                     *(pa.array(np.repeat(np.array(x, kind), lengths)) for x, kind in ((nodes, np.int64), (sizes, np.int32), (rares, np.int32)))],
-                    names=["region", "node", "size", "rare"])
+                columns = [np.concatenate(regions).view(np.int64), np.repeat(np.array(nodes, np.int64), lengths),
+                           np.repeat(np.array(sizes, np.int32), lengths), np.concatenate([np.arange(x, dtype=np.int32) for x in lengths])]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["region", "node", "size", "at"])
 
-    return docs.select("text").mapInArrow(first_grams, "region long, node long, size int, rare int")
+    return docs.select("text").mapInArrow(first_grams, "region long, node long, size int, at int")
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and ``links`` for every document.
+    """doc_id, n_shingles and component_id for every document.
 
     Two documents are linked if they have at least ``percent`` % of all their
     distinct ``n``-word shingles in common.  component_id is the smallest
@@ -158,20 +158,27 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     order = np.argsort(grams)
     regions = stored(_regions(docs, n, percent, np.stack([grams[order], (len(grams) - order).astype(np.uint64)])), "regions")
 
-    centre = regions.groupBy("region").agg(
-        F.min(F.struct("rare", "node")).alias("centre"), F.max("node").alias("other"), F.min("node").alias("one")).where("one <> other")
-    pivots = centre.select("region", F.col("centre.node").alias("pivot"))
-    members = stored(regions.join(pivots.select("region"), "region").select("region", "node", "size").distinct(), "region_members")
-    pivots = stored(pivots, "pivots")
-
-    # Only documents that share a region with another are read again, for their sets.
+    shared = regions.groupBy("region").agg(F.count(F.lit(1)).alias("left"), F.max("node").alias("a"), F.min("node").alias("b"))
+    shared = stored(regions.join(shared.where("a <> b").select("region", "left"), "region").distinct(), "region_members")
+    one, two = (shared.where(F.col("left") <= SMALL).select("region", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "at"))) for k in (1, 2))
+    # Before their first common n-gram two documents have nothing in common, so enough must follow it.
+    after = F.least(F.col("size_1") - F.col("at_1"), F.col("size_2") - F.col("at_2"))
+    close = stored(one.join(two, "region").where(
+        (F.col("node_1") < F.col("node_2")) & (after * (100 + percent) >= (F.col("size_1") + F.col("size_2")) * percent))
+        .select(F.col("node_1").alias("pivot"), F.col("node_2").alias("node")).distinct(), "close_pairs")
+    members = shared.where(F.col("left") > SMALL)
+    pivots = stored(members.groupBy("region").agg(F.min(F.struct("at", "node")).alias("first")).select("region", F.col("first.node").alias("pivot")), "pivots")
+    members = members.select("region", "node", "size")
+
+    # Only documents that are compared are read again, for their sets.
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text, n).tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["node", "grams"])
 
     one_of = found.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = one_of.join(members.select("node").distinct(), "node", "left_semi")
+    compared = close.select(F.explode(F.array("pivot", "node")).alias("node")).unionByName(members.select("node")).distinct()
+    wanted = one_of.join(compared, "node", "left_semi")
     sets = stored(docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").select("node", "text")
                   .mapInArrow(hashed, "node long, grams binary"), "ngram_sets")
 
@@ -179,10 +186,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links, level = None, 1
     distance = (1 - F.col("common") / (F.col("both") - F.col("common"))).alias("distance")
     while True:
-        pairs = members.join(pivots, "region").where("node <> pivot").select("pivot", "node").distinct()
+        pairs = members.join(pivots, "region").where("node <> pivot").select("pivot", "node").unionByName(close).distinct()
         measured = stored(_measured(pairs, sets), "distances")
         new = measured.where(near).select("pivot", "node")
         links = new if links is None else links.unionByName(new)
+        if members.isEmpty():
+            break
         known = components(links)
         # Pivots are done.  Of the others, those outside their region's first pivot's component are left,
         # and members of that component within their reach.
@@ -200,15 +209,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         # Small regions are settled at once, large ones get new pivots from outside, four times as many each time.
         few = rest.where(F.col("left") <= SMALL)
         one, two = (few.select("region", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "distance", "root"))) for k in (1, 2))
-        close = one.join(two, "region").where(
+        close = stored(one.join(two, "region").where(
             (F.col("node_1") < F.col("node_2")) & (F.col("root_1") != F.col("root_2"))
             & (F.abs(F.col("distance_1") - F.col("distance_2")) <= limit)
             & (F.least("size_1", "size_2") * 100 >= F.greatest("size_1", "size_2") * percent))
-        last = stored(_measured(close.select(F.col("node_1").alias("pivot"), F.col("node_2").alias("node")).distinct(), sets), "distances")
-        links = links.unionByName(last.where(near).select("pivot", "node"))
+            .select(F.col("node_1").alias("pivot"), F.col("node_2").alias("node")).distinct(), "close_pairs")
         members = rest.where(F.col("left") > SMALL)
-        if members.isEmpty():
-            break
         outside = members.where("outside")
         chosen = F.pmod(F.xxhash64("node", F.lit(level)), F.ceil(F.col("left") / F.lit(4**level))) == 0
         pivots = stored(outside.where(chosen).select("region", F.col("node").alias("pivot")).unionByName(
