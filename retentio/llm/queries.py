@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import bpe, exact_dedup, fingerprints, jaccard_join, licenses, line_dedup, packing, toxicity
+from retentio.llm import bpe, exact_dedup, fingerprints, jaccard_join, licenses, line_dedup, packing, passages, quality, toxicity
 from retentio.llm.tables import documents, labels, stored
 from retentio.session import new_run_dir
 
@@ -99,3 +99,16 @@ def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with at least 90 % of their three-word shingles in common, directly or through others."""
     return jaccard_join.near_duplicates(documents(spark, tables_dir), n=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share passages of 50 words or more with others, and where."""
+    return passages.repeated_passages(documents(spark, tables_dir))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of good quality of every document; those at 0.5 or above are kept."""
+    docs = documents(spark, tables_dir)
+    model = quality.fit(labels(spark, tables_dir).where(~held_out(F.col("doc_id"))), docs)
+    return quality.score(docs.select("doc_id", "source", "lang", "text"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).alias("kept"))
