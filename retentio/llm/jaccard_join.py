@@ -183,43 +183,36 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                   .mapInArrow(hashed, "node long, grams binary"), "ngram_sets")
 
     near = F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent
-    links, level = None, 1
     distance = (1 - F.col("common") / (F.col("both") - F.col("common"))).alias("distance")
-    while True:
-        pairs = members.join(pivots, "region").where("node <> pivot").select("pivot", "node").unionByName(close).distinct()
-        measured = stored(_measured(pairs, sets), "distances")
-        new = measured.where(near).select("pivot", "node")
-        links = new if links is None else links.unionByName(new)
-        if members.isEmpty():
-            break
+    pairs = members.join(pivots, "region").where("node <> pivot").select("pivot", "node").unionByName(close).distinct()
+    measured = stored(_measured(pairs, sets), "distances")
+    links = measured.where(near).select("pivot", "node")
+    members = members.join(pivots, "region").join(measured.select("pivot", "node", distance), ["pivot", "node"]).select("region", "node", "size", "distance", "pivot")
+    level = 0
+    while not members.isEmpty():
         known = components(links)
-        # Pivots are done.  Of the others, those outside their region's first pivot's component are left,
-        # and members of that component within their reach.
-        first = pivots.groupBy("region").agg(F.min("pivot").alias("pivot"))
-        home = first.join(known.withColumnRenamed("node", "pivot"), "pivot", "left").select("region", "pivot", F.coalesce("root", "pivot").alias("home"))
-        placed = (members.join(pivots.withColumnRenamed("pivot", "node"), ["region", "node"], "left_anti").join(home, "region")
-                  .join(measured.select("pivot", "node", distance), ["pivot", "node"]).join(known, "node", "left")
-                  .withColumn("root", F.coalesce("root", "node")).withColumn("outside", F.col("root") != F.col("home")))
-        placed = stored(placed, "placed")
+        # Left are the members outside the component of their region's first pivot, and those of it within their reach.
+        home = known.select(F.col("node").alias("pivot"), F.col("root").alias("home"))
+        placed = (members.join(known, "node", "left").withColumn("root", F.coalesce("root", "node"))
+                  .join(home, "pivot", "left").withColumn("outside", F.col("root") != F.coalesce("home", "pivot")))
+        placed = stored(placed.select("region", "node", "size", "distance", "pivot", "root", "outside"), "placed")
         reach = placed.where("outside").groupBy("region").agg(F.min("distance").alias("low"), F.max("distance").alias("high"))
         rest = placed.join(reach, "region").where(
-            F.col("outside") | F.col("distance").between(F.col("low") - limit, F.col("high") + limit))
+            F.col("outside") | F.col("distance").between(F.col("low") - limit, F.col("high") + limit)).drop("low", "high")
         sizes = rest.groupBy("region").agg(F.count(F.lit(1)).alias("left"), F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
-        rest = stored(rest.select("region", "node", "size", "distance", "root", "outside").join(sizes.select("region", "left"), "region"), "rest")
-        # Small regions are settled at once, large ones get new pivots from outside, four times as many each time.
-        few = rest.where(F.col("left") <= SMALL)
-        one, two = (few.select("region", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "distance", "root"))) for k in (1, 2))
-        close = stored(one.join(two, "region").where(
-            (F.col("node_1") < F.col("node_2")) & (F.col("root_1") != F.col("root_2"))
+        # New pivots come from outside, four times as many each time, and all of a region that has become small.
+        # Their choice follows from the node, so that regions with the same members choose alike.
+        share = F.greatest(F.lit(1), F.pow(2, F.ceil(F.log2(F.col("left") / (SMALL * 4**level))))).cast("long")
+        rest = rest.join(sizes.select("region", "left"), "region").withColumn("chosen", F.col("outside") & (F.pmod("node", share) == 0))
+        rest = stored(rest.drop("left"), "rest")
+        one, two = (rest.select("region", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "distance", "root", "chosen"))) for k in (1, 2))
+        pairs = one.where("chosen_1").join(two, "region").where(
+            (F.col("root_1") != F.col("root_2")) & (~F.col("chosen_2") | (F.col("node_1") < F.col("node_2")))
             & (F.abs(F.col("distance_1") - F.col("distance_2")) <= limit)
             & (F.least("size_1", "size_2") * 100 >= F.greatest("size_1", "size_2") * percent))
-            .select(F.col("node_1").alias("pivot"), F.col("node_2").alias("node")).distinct(), "close_pairs")
-        members = rest.where(F.col("left") > SMALL)
-        outside = members.where("outside")
-        chosen = F.pmod(F.xxhash64("node", F.lit(level)), F.ceil(F.col("left") / F.lit(4**level))) == 0
-        pivots = stored(outside.where(chosen).select("region", F.col("node").alias("pivot")).unionByName(
-            outside.groupBy("region").agg(F.min("node").alias("pivot"))).distinct(), "pivots")
-        members = members.select("region", "node", "size")
+        pairs = pairs.select(F.col("node_1").alias("pivot"), F.col("node_2").alias("node")).distinct()
+        links = links.unionByName(stored(_measured(pairs, sets), "distances").where(near).select("pivot", "node"))
+        members = rest.where("not chosen").select("region", "node", "size", "distance", "pivot")
         level += 1
     links = stored(links, "links")
     roots = components(links)

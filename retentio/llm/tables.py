@@ -16,9 +16,18 @@ def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "labels")
 
 
+#: Frees the disk that a query's shuffles took once its result is written.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` under the shared work folder and read it back: later steps
     neither repeat its work nor depend on the executors that did it."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
