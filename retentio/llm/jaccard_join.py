@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.llm.components import components
@@ -142,6 +142,18 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stream.mapInArrow(compared, "pivot long, node long, common long, both long")
 
 
+def _two(members: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The members twice, with _1 and _2 behind the names of their columns."""
+    return tuple(members.select("region", *(F.col(c).alias(f"{c}_{k}") for c in columns)) for k in (1, 2))
+
+
+def _possible(percent: int) -> Column:
+    """Whether two members of a region may be linked if the region is the first
+    n-gram that they have in common: enough n-grams must follow it in both."""
+    after = F.least(F.col("size_1") - F.col("at_1"), F.col("size_2") - F.col("at_2"))
+    return after * (100 + percent) >= (F.col("size_1") + F.col("size_2")) * percent
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id for every document.
 
@@ -160,15 +172,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     shared = regions.groupBy("region").agg(F.count(F.lit(1)).alias("left"), F.max("node").alias("a"), F.min("node").alias("b"))
     shared = stored(regions.join(shared.where("a <> b").select("region", "left"), "region").distinct(), "region_members")
-    one, two = (shared.where(F.col("left") <= SMALL).select("region", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "at"))) for k in (1, 2))
-    # Before their first common n-gram two documents have nothing in common, so enough must follow it.
-    after = F.least(F.col("size_1") - F.col("at_1"), F.col("size_2") - F.col("at_2"))
-    close = stored(one.join(two, "region").where(
-        (F.col("node_1") < F.col("node_2")) & (after * (100 + percent) >= (F.col("size_1") + F.col("size_2")) * percent))
-        .select(F.col("node_1").alias("pivot"), F.col("node_2").alias("node")).distinct(), "close_pairs")
-    members = shared.where(F.col("left") > SMALL)
-    pivots = stored(members.groupBy("region").agg(F.min(F.struct("at", "node")).alias("first")).select("region", F.col("first.node").alias("pivot")), "pivots")
-    members = members.select("region", "node", "size")
+    one, two = _two(shared.where(F.col("left") <= SMALL), "node", "size", "at")
+    close = stored(one.join(two, "region").where((F.col("node_1") < F.col("node_2")) & _possible(percent))
+                   .select(F.col("node_1").alias("pivot"), F.col("node_2").alias("node")).distinct(), "close_pairs")
+    members = shared.where(F.col("left") > SMALL).select("region", "node", "size", "at")
+    typical = members.groupBy("region").agg(F.min(F.struct("at", "node", "size")).alias("first"))
+    pivots = stored(typical.select("region", *(F.col(f"first.{c}").alias(f"{c}_1") for c in ("node", "size", "at"))), "pivots")
 
     # Only documents that are compared are read again, for their sets.
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,10 +193,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     near = F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent
     distance = (1 - F.col("common") / (F.col("both") - F.col("common"))).alias("distance")
-    pairs = members.join(pivots, "region").where("node <> pivot").select("pivot", "node").unionByName(close).distinct()
+    others = members.join(pivots, "region").where("node <> node_1").select(
+        "region", F.col("node_1").alias("pivot"), "size_1", "at_1", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "at")))
+    pairs = others.where(_possible(percent)).select("pivot", F.col("node_2").alias("node")).unionByName(close).distinct()
     measured = stored(_measured(pairs, sets), "distances")
     links = measured.where(near).select("pivot", "node")
-    members = members.join(pivots, "region").join(measured.select("pivot", "node", distance), ["pivot", "node"]).select("region", "node", "size", "distance", "pivot")
+    # A distance stays null where the sizes alone rule out a link.
+    members = others.select("region", "pivot", *(F.col(f"{c}_2").alias(c) for c in ("node", "size", "at"))).join(
+        measured.select("pivot", "node", distance), ["pivot", "node"], "left")
     level = 0
     while not members.isEmpty():
         known = components(links)
@@ -195,24 +208,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         home = known.select(F.col("node").alias("pivot"), F.col("root").alias("home"))
         placed = (members.join(known, "node", "left").withColumn("root", F.coalesce("root", "node"))
                   .join(home, "pivot", "left").withColumn("outside", F.col("root") != F.coalesce("home", "pivot")))
-        placed = stored(placed.select("region", "node", "size", "distance", "pivot", "root", "outside"), "placed")
-        reach = placed.where("outside").groupBy("region").agg(F.min("distance").alias("low"), F.max("distance").alias("high"))
-        rest = placed.join(reach, "region").where(
-            F.col("outside") | F.col("distance").between(F.col("low") - limit, F.col("high") + limit)).drop("low", "high")
+        placed = stored(placed.select("region", "node", "size", "at", "distance", "pivot", "root", "outside"), "placed")
+        reach = placed.where("outside").groupBy("region").agg(
+            F.min(F.coalesce("distance", F.lit(0.0))).alias("low"), F.max(F.coalesce("distance", F.lit(1.0))).alias("high"))
+        within = F.col("distance").between(F.col("low") - limit, F.col("high") + limit)
+        rest = placed.join(reach, "region").where(F.col("outside") | F.coalesce(within, F.lit(True))).drop("low", "high")
         sizes = rest.groupBy("region").agg(F.count(F.lit(1)).alias("left"), F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
         # New pivots come from outside, four times as many each time, and all of a region that has become small.
         # Their choice follows from the node, so that regions with the same members choose alike.
         share = F.greatest(F.lit(1), F.pow(2, F.ceil(F.log2(F.col("left") / (SMALL * 4**level))))).cast("long")
         rest = rest.join(sizes.select("region", "left"), "region").withColumn("chosen", F.col("outside") & (F.pmod("node", share) == 0))
         rest = stored(rest.drop("left"), "rest")
-        one, two = (rest.select("region", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "size", "distance", "root", "chosen"))) for k in (1, 2))
+        one, two = _two(rest, "node", "size", "at", "distance", "root", "chosen")
         pairs = one.where("chosen_1").join(two, "region").where(
-            (F.col("root_1") != F.col("root_2")) & (~F.col("chosen_2") | (F.col("node_1") < F.col("node_2")))
-            & (F.abs(F.col("distance_1") - F.col("distance_2")) <= limit)
-            & (F.least("size_1", "size_2") * 100 >= F.greatest("size_1", "size_2") * percent))
+            (F.col("root_1") != F.col("root_2")) & (~F.col("chosen_2") | (F.col("node_1") < F.col("node_2"))) & _possible(percent)
+            & F.coalesce(F.abs(F.col("distance_1") - F.col("distance_2")) <= limit, F.lit(True)))
         pairs = pairs.select(F.col("node_1").alias("pivot"), F.col("node_2").alias("node")).distinct()
         links = links.unionByName(stored(_measured(pairs, sets), "distances").where(near).select("pivot", "node"))
-        members = rest.where("not chosen").select("region", "node", "size", "distance", "pivot")
+        members = rest.where("not chosen").select("region", "node", "size", "at", "distance", "pivot")
         level += 1
     links = stored(links, "links")
     roots = components(links)
