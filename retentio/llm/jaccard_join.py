@@ -118,11 +118,10 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     are repeated for several tasks."""
     many = pairs.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / SHARE).cast("int").alias("shares"))
     part = F.pmod(F.xxhash64("node"), F.col("shares")).cast("int")
-    partners = pairs.join(many, "pivot").select("pivot", part.alias("part"), "node").join(sets, "node")
-    pivots = many.select("pivot", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("part"), F.col("pivot").alias("node")).join(sets, "node")
-    columns = ["pivot", "part", "node", "grams"]
-    stream = pivots.select(*columns).unionByName(partners.select(*columns)).repartition("pivot", "part").sortWithinPartitions(
-        "pivot", "part", F.col("node") != F.col("pivot"))
+    partners = pairs.join(many, "pivot").select("pivot", part.alias("part"), "node")
+    own = many.select("pivot", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("part"), F.col("pivot").alias("node"))
+    stream = own.unionByName(partners).join(sets, "node").select("pivot", "part", "node", "grams").repartition(
+        "pivot", "part").sortWithinPartitions("pivot", "part", F.col("node") != F.col("pivot"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, own = None, None
