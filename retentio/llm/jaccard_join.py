@@ -110,6 +110,19 @@ def _regions(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> Dat
     return docs.select("text").mapInArrow(first_grams, "region long, node long, size int, at int")
 
 
+def _sets_of(pairs: DataFrame, docs: DataFrame, one_of: DataFrame, n: int) -> DataFrame:
+    """node and grams (its sorted hashes) of the nodes in ``pairs`` only, from the text of one document each."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(text, n).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["node", "grams"])
+
+    wanted = one_of.join(pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct(), "node", "left_semi")
+    return stored(docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").select("node", "text")
+                  .mapInArrow(hashed, "node long, grams binary"), "ngram_sets")
+
+
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (pivot, node) with ``common``, the size of the intersection, and both sizes.
 
@@ -178,24 +191,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     typical = members.groupBy("region").agg(F.min(F.struct("at", "node", "size")).alias("first"))
     pivots = stored(typical.select("region", *(F.col(f"first.{c}").alias(f"{c}_1") for c in ("node", "size", "at"))), "pivots")
 
-    # Only documents that are compared are read again, for their sets.
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(text, n).tobytes() for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["node", "grams"])
-
     one_of = found.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    compared = close.select(F.explode(F.array("pivot", "node")).alias("node")).unionByName(members.select("node")).distinct()
-    wanted = one_of.join(compared, "node", "left_semi")
-    sets = stored(docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").select("node", "text")
-                  .mapInArrow(hashed, "node long, grams binary"), "ngram_sets")
+
+    def measure(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "pairs")
+        return stored(_measured(pairs, _sets_of(pairs, docs, one_of, n)), "distances")
 
     near = F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent
     distance = (1 - F.col("common") / (F.col("both") - F.col("common"))).alias("distance")
     others = members.join(pivots, "region").where("node <> node_1").select(
         "region", F.col("node_1").alias("pivot"), "size_1", "at_1", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "at")))
     pairs = others.where(_possible(percent)).select("pivot", F.col("node_2").alias("node")).unionByName(close).distinct()
-    measured = stored(_measured(pairs, sets), "distances")
+    measured = measure(pairs)
     links = measured.where(near).select("pivot", "node")
     # A distance stays null where the sizes alone rule out a link.
     members = others.select("region", "pivot", *(F.col(f"{c}_2").alias(c) for c in ("node", "size", "at"))).join(
@@ -223,7 +230,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             (F.col("root_1") != F.col("root_2")) & (~F.col("chosen_2") | (F.col("node_1") < F.col("node_2"))) & _possible(percent)
             & F.coalesce(F.abs(F.col("distance_1") - F.col("distance_2")) <= limit, F.lit(True)))
         pairs = pairs.select(F.col("node_1").alias("pivot"), F.col("node_2").alias("node")).distinct()
-        links = links.unionByName(stored(_measured(pairs, sets), "distances").where(near).select("pivot", "node"))
+        links = links.unionByName(measure(pairs).where(near).select("pivot", "node"))
         members = rest.where("not chosen").select("region", "node", "size", "at", "distance", "pivot")
         level += 1
     links = stored(links, "links")
