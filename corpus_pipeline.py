@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import jaccard_join, line_dedup, packing, passages, queries, toxicity
+from retentio.llm import bpe, jaccard_join, line_dedup, packing, passages, queries, toxicity
 from retentio.llm.tables import documents, labels, stored
 from retentio.session import new_run_dir
 
@@ -47,8 +47,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents as token ids, each piece with its place in a training sequence."""
-    with open(queries.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
-        return packing.packed_documents(docs, file.read())
+    return packing.packed_documents(docs, bpe.read_ranks(queries.tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 STAGES = [

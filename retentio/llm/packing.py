@@ -9,16 +9,15 @@ sequence is opened only where no open one has room.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from retentio.llm.bpe import ROWS, TextEncoder
+from retentio.llm.bpe import ROWS, SPLIT, TextEncoder
 from retentio.llm.tables import stored
 
 LENGTH = 1024
@@ -26,23 +25,21 @@ END_OF_TEXT = 2
 GROUP = 100_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END_OF_TEXT) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: dict[bytes, int], length: int = LENGTH, end: int = END_OF_TEXT) -> DataFrame:
     """Every whole text of ``docs`` as token ids, cut into pieces.
 
-    ``tokenizer`` is the JSON text of a byte-level BPE tokenizer.  A document
-    is its text's ids and the id ``end``; null texts count as empty.  Only
+    ``ranks`` is the vocabulary of a byte-level BPE tokenizer.  A document is
+    its text's ids and the id ``end``; null texts count as empty.  Only
     documents longer than ``length`` are cut, into pieces of ``length`` after
     a first one that takes what is left over.  Columns: doc_id, piece, start
     (ids before it), length, ids (little-endian unsigned 32-bit integers).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = Tokenizer.from_str(shared.value)
-        known.encode_special_tokens = True
-        encoder = TextEncoder(lambda texts: [x.ids for x in known.encode_batch_fast(texts, add_special_tokens=False)])
+        known = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        encoder = TextEncoder(lambda texts: list(map(known.encode_ordinary, texts)))
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(at, ROWS).to_pydict()
@@ -123,6 +120,6 @@ def pack(pieces: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFra
     return ordered.mapInArrow(placed, dealt.schema)
 
 
-def packed_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def packed_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The pieces of all documents with their ids and their places."""
-    return pack(stored(token_pieces(docs, tokenizer), "token_pieces"))
+    return pack(stored(token_pieces(docs, ranks), "token_pieces"))

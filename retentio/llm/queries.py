@@ -54,8 +54,7 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
-    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
-        pieces = packing.token_pieces(documents(spark, tables_dir), file.read())
+    pieces = packing.token_pieces(documents(spark, tables_dir), bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(stored(pieces, "token_pieces"))
 
