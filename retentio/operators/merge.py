@@ -21,12 +21,12 @@ KEY = "ID_PESSOA"
 
 
 def one_row_per_id(customers: DataFrame) -> DataFrame:
-    """One row per non-NULL id (any one of an id's rows)."""
+    """One row per non-NULL id (of several, the greatest, so that the order of rows never matters)."""
     values = [c for c in customers.columns if c != KEY]
     return (
         customers.where(F.col(KEY).isNotNull())
         .groupBy(KEY)
-        .agg(F.first(F.struct(*values)).alias("_r"))
+        .agg(F.max(F.struct(*values)).alias("_r"))
         .select(KEY, *[F.col(f"_r.{c}").alias(c) for c in values])
     )
 

@@ -76,14 +76,16 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def write_silver_customers(customers: DataFrame, path: str) -> None:
-    """Replace the silver customer table at ``path`` after checking the
-    primary key; raises :class:`PrimaryKeyViolation` (leaving the stored
-    table untouched) when the check fails, naming up to 20 violating keys
-    (the full list is :func:`primary_key_violations`)."""
-    bad = primary_key_violations(customers).limit(20).collect()
+    """Replace the silver customer table at ``path`` if its primary key holds.
+
+    Otherwise the stored table stays as it is, every violating key is written
+    to ``<path>_key_violations`` (replaced on each check), and
+    :class:`PrimaryKeyViolation` tells their number and that place."""
+    report = f"{path.rstrip('/')}_key_violations"
+    primary_key_violations(customers).write.mode("overwrite").parquet(report)
+    bad = customers.sparkSession.read.parquet(report).count()
     if bad:
-        listed = ", ".join(f"{r['ID_PESSOA']}×{r['n']}" for r in bad)
-        raise PrimaryKeyViolation(f"silver customer key check failed: {listed}")
+        raise PrimaryKeyViolation(f"{bad} silver customer keys are missing or repeated, see {report}")
     customers.write.mode("overwrite").parquet(path)
 
 

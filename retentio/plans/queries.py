@@ -502,7 +502,7 @@ def customer_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------------------
 
 def _extract_stream(spark: SparkSession, tables_dir: str):
-    return st.read_stream(spark, tables_dir, f"{tables.TRANSACTION_EXTRACT}.parquet")
+    return st.read_stream(spark, f"{tables_dir.rstrip('/')}/{tables.TRANSACTION_EXTRACT}.parquet")
 
 
 def transaction_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,33 +17,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import cleaning, matching, quality, reports, rfv, silver
 from retentio.plans import flow
+from retentio.session import new_run_dir
 from retentio.sources import sinks
 
 log = logging.getLogger(__name__)
 
 
 def _customer_branch(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
-    """Validated customers (typed Parquet for the next stage, CSV for
-    people), then standardised cities and the city mapping audit."""
-    v_cust = sinks.write_parquet_by_date(flow.validated_customers(spark, tables_dir), f"{out_root}/validated/clientes")
+    """Validated customers of the newest snapshot (typed Parquet for the next
+    stage, CSV for people), then standardised cities and the mapping audit."""
+    day = cleaning.newest_snapshot_date(flow.customer_extract(spark, tables_dir))
+    v_cust = sinks.write_parquet_by_date(
+        flow.validated_customers(spark, tables_dir, day), f"{out_root}/validated/clientes", date=day)
     sinks.write_csv_snapshot(v_cust, f"{out_root}/validated_csv/clientes")
-    f_cust = sinks.write_parquet_by_date(
-        matching.standardize_cities(v_cust, flow.city_index(spark, tables_dir)), f"{out_root}/final/clientes"
-    )
+    standardized = matching.standardize_cities(
+        v_cust, flow.city_index(spark, tables_dir), materialize_to=new_run_dir(spark, "city_mapping"))
+    f_cust = sinks.write_parquet_by_date(standardized, f"{out_root}/final/clientes", date=day)
     matching.mapping_audit(f_cust).write.mode("overwrite").parquet(f"{out_root}/final/city_mapping_audit")
     return f_cust
 
 
 def _transaction_branch(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
-    """Validated transactions (the cleaned amount text rides along for exact
-    cents), then standardised products."""
+    """Validated transactions of the newest snapshot (the cleaned amount text
+    rides along for exact cents), then standardised products.  The product
+    mapping is stored first, so that joining it broadcasts a table of known
+    size instead of shuffling all transactions by product."""
+    day = cleaning.newest_snapshot_date(flow.transaction_extract(spark, tables_dir))
     v_tx = sinks.write_parquet_by_date(
-        flow.validated_transactions(spark, tables_dir, keep_amount_text=True), f"{out_root}/validated/transacoes"
-    )
+        flow.validated_transactions(spark, tables_dir, day, keep_amount_text=True), f"{out_root}/validated/transacoes", date=day)
     sinks.write_csv_snapshot(v_tx.drop(cleaning.text_column("VALOR_TRANSACAO")), f"{out_root}/validated_csv/transacoes")
-    return sinks.write_parquet_by_date(
-        matching.standardize_products(v_tx, matching.product_index(spark)), f"{out_root}/final/transacoes"
-    )
+    standardized = matching.standardize_products(
+        v_tx, matching.product_index(spark), materialize_to=new_run_dir(spark, "product_mapping"))
+    return sinks.write_parquet_by_date(standardized, f"{out_root}/final/transacoes", date=day)
 
 
 def refresh_raw_to_gold(

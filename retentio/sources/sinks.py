@@ -3,7 +3,10 @@ ingest date, replacing only the partitions being written."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_OPTIONS = {
@@ -39,13 +42,16 @@ def read_csv_snapshot(spark: SparkSession, path: str, columns: list[str], date_c
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path).select(*columns, date_column)
 
 
-def write_parquet_by_date(df: DataFrame, path: str, date_column: str = "INGEST_DATE") -> DataFrame:
+def write_parquet_by_date(df: DataFrame, path: str, date_column: str = "INGEST_DATE",
+                          date: _dt.date | None = None) -> DataFrame:
     """Write ``df`` as Parquet partitioned by ``date_column`` (dynamic
-    partition overwrite) and return it read back in its column order."""
+    partition overwrite) and return it read back in its column order: the rows
+    of ``date`` only, if given, as the folder keeps earlier dates too."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_column)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    stored = df.sparkSession.read.parquet(path).select(*df.columns)
+    return stored if date is None else stored.where(F.col(date_column) == F.lit(date))

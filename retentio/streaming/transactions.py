@@ -34,14 +34,14 @@ TRANSACTION_EXTRACT_SCHEMA = StructType([
 ])
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of the transaction extract arriving in ``folder`` (those
-    whose names match ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(TRANSACTION_EXTRACT_SCHEMA).option("pathGlobFilter", file_glob)
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The transaction extract at ``path``, one Parquet file or a folder of
+    them that may still grow, as a stream."""
+    reader = spark.readStream.schema(TRANSACTION_EXTRACT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern that matches the name itself takes a file and a folder alike.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def silver_rows(batch: DataFrame, mapping_path: str | None = None) -> DataFrame:

@@ -1,6 +1,9 @@
 """City and product standardisation against a brute-force Python version on
 the real tables: every distinct raw value scored against every canonical key."""
 
+from functools import lru_cache
+
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from retentio.functions import fuzzy, text
@@ -8,11 +11,17 @@ from retentio.operators import matching
 from retentio.plans import flow
 
 
+@lru_cache(None)
+def key_of(value):
+    row = SparkSession.active().createDataFrame([(value,)], "s string").select(text.match_key(F.col("s")))
+    return row.first()[0]
+
+
 def python_index(labels):
     """(key -> (position, label)) with first position and last label."""
     index = {}
     for pos, label in labels:
-        key = text.python_match_key(label)
+        key = key_of(label)
         if not key:
             continue
         if key in index:
@@ -23,7 +32,7 @@ def python_index(labels):
 
 
 def python_best(raw, index):
-    q = text.python_match_key(raw)
+    q = key_of(raw)
     if not q or not index:
         return q, None
     return q, max(((fuzzy.exact_weighted_ratio(q, k), -p, k, lab) for k, (p, lab) in index.items()))

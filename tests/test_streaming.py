@@ -36,3 +36,11 @@ def test_running_totals_equal_batch_totals(spark, sf001):
     got = Counter(tuple(r) for r in st.read_customer_metrics(spark, f"{out}/t").collect())
     want = Counter(tuple(r) for r in flow.rfv.metrics_total(flow.silver_transaction_rows(spark, sf001)).collect())
     assert got == want
+
+
+def test_a_single_file_and_a_folder_stream_alike(spark, sf001):
+    folder, src = split_extract(spark, sf001, 3)
+    for path in (f"{sf001}/transaction_extract.parquet", f"{folder}/all"):
+        out = tempfile.mkdtemp(prefix="stream-out-")
+        st.stream_to_silver(st.read_stream(spark, path), f"{out}/silver", f"{out}/ckpt").awaitTermination()
+        assert st.read_silver_output(spark, f"{out}/silver").count() == st.silver_rows(src).count()

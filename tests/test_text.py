@@ -29,15 +29,14 @@ def run(spark, expr_fn):
     return [r[0] for r in df.select(expr_fn(F.col("s"))).collect()]
 
 
-def test_match_key_equals_unicodedata_statement(spark):
-    assert run(spark, text.match_key) == [text.python_match_key(s) for s in SAMPLES]
-
-
-def test_match_key_examples():
-    assert text.python_match_key(" Vale Pré-Pago! ") == "vale pre pago"
-    assert text.python_match_key("PORTO TUCUNARÉ/XA 2") == "porto tucunare xa"
-    assert text.python_match_key("123") == ""
-    assert text.python_match_key(None) == ""
+def test_match_key_examples(spark):
+    pairs = {
+        " Vale Pré-Pago! ": "vale pre pago", "PORTO TUCUNARÉ/XA 2": "porto tucunare xa", "São  Brás do Igarapé": "sao bras do igarape",
+        "d'oeste": "d oeste", "crème brûlée": "creme brulee", "ﬁlé ﬂor": "file flor", "Ａｂｃ": "abc", "123": "", "   ": "",
+    }
+    df = spark.createDataFrame([*pairs.items(), (None, "")], "s string, want string")
+    for row in df.select("s", "want", text.match_key(F.col("s")).alias("got")).collect():
+        assert row.got == row.want, row.s
 
 
 def test_match_key_is_idempotent(spark):

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from retentio.operators import merge
+from retentio.operators import merge, silver
 from retentio.plans import flow, refresh
 from retentio.plans import queries as jobs
 
@@ -29,6 +29,21 @@ def test_refresh_rerun_gives_the_same_tables(spark, sf001):
     assert first == rows(flow.gold_cube(spark, sf001))
 
 
+def test_refreshing_two_days_gives_the_second_days_cube(spark, sf001):
+    days = tempfile.mkdtemp(prefix="refresh-days-")
+    for name in ("customer_extract", "transaction_extract"):
+        extract = spark.read.parquet(f"{sf001}/{name}.parquet")
+        extract.where("ingest_date = '2024-01-31'").write.parquet(f"{days}/first/{name}.parquet")
+        extract.write.parquet(f"{days}/second/{name}.parquet")
+    for day in ("first", "second"):
+        spark.read.parquet(f"{sf001}/city_canon.parquet").write.parquet(f"{days}/{day}/city_canon.parquet")
+        cube = refresh.refresh_raw_to_gold(spark, f"{days}/{day}", f"{days}/out")
+    assert rows(cube) == rows(flow.gold_cube(spark, sf001))
+    # Every violating key is reported.
+    reported = spark.read.parquet(f"{days}/out/silver/clientes_key_violations")
+    assert rows(reported) == rows(silver.primary_key_violations(flow.silver_customer_rows(spark, sf001)))
+
+
 def test_failed_key_check_keeps_previous_silver_customers(spark, sf001):
     out = tempfile.mkdtemp(prefix="refresh-")
     refresh.refresh_raw_to_gold(spark, sf001, out)
@@ -52,6 +67,7 @@ def test_merge_updates_changed_ids_only(spark, sf001):
     v1 = merge.merge_snapshot(spark, new, path)
     v2 = merge.merge_snapshot(spark, new, path)
     assert (v0, v1, v2) == (0, 1, 1)
+    assert merge.merge_snapshot(spark, new.repartition(7, "CIDADE"), path) == 1
     merged = merge.current_table(spark, path)
     new_ids = {r[0] for r in new.select("ID_PESSOA").where(F.col("ID_PESSOA").isNotNull()).distinct().collect()}
     old_ids = {r[0] for r in old.select("ID_PESSOA").where(F.col("ID_PESSOA").isNotNull()).distinct().collect()}
