@@ -135,8 +135,8 @@ def fit(labelled: DataFrame, docs: DataFrame, labelled_sample: int = LABELLED, p
     sample = _views(docs.join(F.broadcast(known.unionByName(others)), "doc_id"))
     rows = sample.select("doc_id", "_label", "_views").toPandas().sort_values(["_label", "doc_id"], key=lambda c: c.map(lambda x: zlib.crc32(str(x).encode())))
     width = len(text_view(""))
-    values = np.array(rows["_views"].tolist()).reshape(len(rows), -1)
-    label, values = rows["_label"].to_numpy(), values if len(rows) else np.zeros((0, width + len(page_view(None, None, None))))
+    values = np.array(rows["_views"].tolist()).reshape(len(rows), width + len(page_view(None, None, None)))
+    label = rows["_label"].to_numpy()
     if not (label >= 0).any():
         flat = lambda n: Logistic(np.zeros(n), np.ones(n), np.zeros(n + 1))
         return QualityModel(flat(width), flat(values.shape[1] - width), flat(2))
