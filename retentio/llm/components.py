@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentio.llm.tables import stored
+from retentio.llm.tables import discard, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "node").select(
             F.explode(F.array(F.struct(F.col("node"), F.col("least").alias("root")),
                               F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("edge")).select("edge.*")
-        current = stored(small.where("node <> root").distinct(), "component_edges")
+        last, current = current, stored(small.where("node <> root").distinct(), "component_edges")
+        discard(last)
         before, mark = mark, current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first()
         if mark == before:
             roots = current.select(F.col("root").alias("node"), "root").distinct()

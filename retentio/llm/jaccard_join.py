@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.llm.components import components
-from retentio.llm.tables import stored
+from retentio.llm.tables import discard, stored
 from retentio.llm.words import HashedWords
 
 #: An n-gram counts as frequent from so many documents of a batch on; so many of the most frequent are put last.
@@ -184,6 +184,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     shared = regions.groupBy("region").agg(F.count(F.lit(1)).alias("left"), F.max("node").alias("a"), F.min("node").alias("b"))
     shared = stored(regions.join(shared.where("a <> b").select("region", "left"), "region").distinct(), "region_members")
+    discard(regions)
     one, two = _two(shared.where(F.col("left") <= SMALL), "node", "size", "at")
     close = stored(one.join(two, "region").where((F.col("node_1") < F.col("node_2")) & _possible(percent))
                    .select(F.col("node_1").alias("pivot"), F.col("node_2").alias("node")).distinct(), "close_pairs")
@@ -195,7 +196,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     def measure(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
-        return stored(_measured(pairs, _sets_of(pairs, docs, one_of, n)), "distances")
+        sets = _sets_of(pairs, docs, one_of, n)
+        distances = stored(_measured(pairs, sets), "distances")
+        discard(pairs, sets)
+        return distances
 
     near = F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent
     distance = (1 - F.col("common") / (F.col("both") - F.col("common"))).alias("distance")
@@ -207,7 +211,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     # A distance stays null where the sizes alone rule out a link.
     members = others.select("region", "pivot", *(F.col(f"{c}_2").alias(c) for c in ("node", "size", "at"))).join(
         measured.select("pivot", "node", distance), ["pivot", "node"], "left")
-    level = 0
+    level, source = 0, shared
     while not members.isEmpty():
         known = components(links)
         # Left are the members outside the component of their region's first pivot, and those of it within their reach.
@@ -215,6 +219,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         placed = (members.join(known, "node", "left").withColumn("root", F.coalesce("root", "node"))
                   .join(home, "pivot", "left").withColumn("outside", F.col("root") != F.coalesce("home", "pivot")))
         placed = stored(placed.select("region", "node", "size", "at", "distance", "pivot", "root", "outside"), "placed")
+        discard(source)
         reach = placed.where("outside").groupBy("region").agg(
             F.min(F.coalesce("distance", F.lit(0.0))).alias("low"), F.max(F.coalesce("distance", F.lit(1.0))).alias("high"))
         within = F.col("distance").between(F.col("low") - limit, F.col("high") + limit)
@@ -224,7 +229,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         # Their choice follows from the node, so that regions with the same members choose alike.
         share = F.greatest(F.lit(1), F.pow(2, F.ceil(F.log2(F.col("left") / (SMALL * 4**level))))).cast("long")
         rest = rest.join(sizes.select("region", "left"), "region").withColumn("chosen", F.col("outside") & (F.pmod("node", share) == 0))
-        rest = stored(rest.drop("left"), "rest")
+        source = rest = stored(rest.drop("left"), "rest")
+        discard(placed)
         one, two = _two(rest, "node", "size", "at", "distance", "root", "chosen")
         pairs = one.where("chosen_1").join(two, "region").where(
             (F.col("root_1") != F.col("root_2")) & (~F.col("chosen_2") | (F.col("node_1") < F.col("node_2"))) & _possible(percent)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retentio.session import new_run_dir
@@ -18,6 +20,8 @@ def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 #: Frees the disk that a query's shuffles took once its result is written.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The folders that this process wrote, by the table read back from them.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -30,4 +34,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`stored` returned, once all that reads them is written."""
+    for table in tables:
+        spark, path = table.sparkSession, _folders.pop(table)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

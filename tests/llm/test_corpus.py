@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from retentio.llm import (bpe, exact_dedup, fingerprints, jaccard_join, licenses, line_dedup, packing, passages, quality,
                           toxicity)
+from retentio.llm.tables import discard, stored
 from retentio.session import new_run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _line string, region int"
@@ -218,3 +219,12 @@ def test_empty_tables_give_empty_results(spark, empty):
 
 def test_word_digests_are_stable():
     assert hashlib.sha256(jaccard_join.shingles("A b  c\td", 3).tobytes()).digest() == hashlib.sha256(jaccard_join.shingles("a B c d", 3).tobytes()).digest()
+
+
+def test_discarded_tables_leave_no_files(spark):
+    table, other = stored(spark.range(5), "numbers"), stored(spark.range(3), "numbers")
+    folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+    discard(table)
+    assert not os.path.exists(folder) and other.count() == 3
+    with pytest.raises(KeyError):
+        discard(spark.range(1))
