@@ -79,8 +79,10 @@ def is_profile_null(col: Column) -> Column:
 
 
 def clean_text(col: Column) -> Column:
-    """The cleaning rule of validated snapshots: null rule, then trim."""
-    return unicode_trim(blank_to_null(col))
+    """The cleaning rule of validated snapshots: null rule, then trim.
+
+    Each cell is trimmed once: what is empty afterwards was blank."""
+    return F.nullif(unicode_trim(F.when(~col.isin(*NULL_TOKENS), col)), F.lit(""))
 
 
 def collapse_whitespace(col: Column) -> Column:

@@ -130,12 +130,18 @@ def land_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.land_files(_landing_files(spark, tables_dir), new_run_dir(spark, "landing"))
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` stored at ``path`` and read back, so that files are parsed once for all uses."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest per arrival, written as JSON beside the landing."""
     files = _landing_files(spark, tables_dir)
     root = new_run_dir(spark, "landing")
     landing.land_files(files, root)
-    rows = landing.manifests(files, root)
+    rows = _written(landing.manifests(files, root), new_run_dir(spark, "manifests"))
     landing.write_manifests(rows, files, root)
     return rows
 
@@ -159,7 +165,7 @@ def ingest_raw_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing.report_missing_datasets(files)
     root = new_run_dir(spark, "ingest")
     landing.land_files(files, f"{root}/landing")
-    rows = landing.manifests(files, f"{root}/landing")
+    rows = _written(landing.manifests(files, f"{root}/landing"), f"{root}/manifests")
     landing.write_manifests(rows, files, f"{root}/landing")
     landing.append_log(rows, f"{root}/ingest_log")
     arr = landing.arrivals(files).select("file_id", "ingest_date", "kept")
