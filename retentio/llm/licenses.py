@@ -2,8 +2,10 @@
 
 Two scans complement each other.  Phrases are found where their words stand in
 a row.  Notices that were reworded, reordered or cut are found by an exact
-set-similarity join of text blocks (lines) with notice templates: a block
-matches if it contains at least a given share of a template's distinct words.
+set-similarity join of text blocks with notice templates: a block matches if it
+contains at least a given share of a template's distinct words.  Notices are
+often wrapped, so a block is a line with the words that follow it, as many as the
+longest template has.
 
 The join orders the templates' words by how many documents hold them, rarest
 first.  A block that matches must hold one of a template's first few words
@@ -39,6 +41,7 @@ TEMPLATES = {
 CONTAINMENT = 0.9
 #: Everything but digits, letters and characters beyond ASCII separates words.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WITHIN = BETWEEN.replace("[", "[^", 1)
 
 
 def _lower(text: Column) -> Column:
@@ -75,13 +78,23 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFra
         "array<struct<word:bigint,label:string>>")).alias("places"))
 
 
+def _blocks(text: Column, more: int) -> Column:
+    """Every line with up to ``more`` words that follow it."""
+    return F.regexp_extract_all(text, F.lit(rf"(?md)^(?=([^\n]*+(?:{BETWEEN}+{WITHIN}+){{0,{more}}}))"), F.lit(1))
+
+
 def contained_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """doc_id, block (the line's number, from 0), label and containment of every
-    line that contains at least ``containment`` of a template's words."""
+    """doc_id, block, label and containment of every notice that contains at
+    least ``containment`` of a template's words.
+
+    A notice may run over several lines; ``block`` is the number, from 0, of the
+    first.  Runs of lines that hold a shorter run with enough words don't count.
+    A wrapped notice that can spare its first line's words has a row for each."""
     spark = docs.sparkSession
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     between = {code: " " for code in range(128) if not chr(code).isalnum()}
-    sets = {text: set(text.translate(lower).translate(between).split()) for text in templates}
+    split = {text: text.translate(lower).translate(between).split() for text in templates}
+    sets = {text: set(words) for text, words in split.items()}
     vocabulary = sorted(set().union(*sets.values()))
     text = F.coalesce("text", F.lit(""))
     known = F.array(*map(F.lit, vocabulary))
@@ -98,15 +111,22 @@ def contained_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, co
     # As many rows as the templates have words at most: a bounded broadcast.
     index = F.broadcast(spark.createDataFrame(prefixes, schema))
     least, first = min(p[4] for p in prefixes), sorted({p[0] for p in prefixes})
-    blocks = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("block", "line"))
-    some = "(?i)" + "|".join(first)
-    ordered = F.array_intersect(F.array(*map(F.lit, order)), F.split(_lower(F.col("line")), BETWEEN))
-    blocks = blocks.where(F.col("line").rlike(some)).select("doc_id", "block", ordered.alias("held")).where(F.size("held") >= least)
-    candidates = blocks.select("doc_id", "block", "held", F.posexplode("held").alias("place", "word")).join(index, "word")
+    some = f"(?i)(?<!{WITHIN[:-1]})(?:{'|'.join(first)})(?!{WITHIN[:-1]})"
+    blocks = docs.where(text.rlike(some)).select("doc_id", F.posexplode(_blocks(text, max(map(len, split.values())))).alias("block", "run"))
+    ordered = F.array_intersect(F.array(*map(F.lit, order)), F.split(_lower(F.col("run")), BETWEEN))
+    blocks = blocks.where(F.col("run").rlike(some)).select("doc_id", "block", "run", ordered.alias("held")).where(F.size("held") >= least)
+    candidates = blocks.select("doc_id", "block", "run", "held", F.posexplode("held").alias("place", "word")).join(index, "word")
     left = F.least(F.size("words") - F.col("at"), F.size("held") - F.col("place"))
     candidates = candidates.where(F.least("at", "place") + left >= F.col("needed"))
     shared = F.size(F.array_intersect("words", "held"))
-    return (candidates.where(shared >= F.col("needed"))
+    # The notice ends where enough of its words have appeared.  If the lines after
+    # the first one hold enough of them up to there, it begins in one of those.
+    run, line = _words(_lower(F.col("run"))), F.size(_words(F.substring_index("run", "\n", 1)))
+    places = F.array_sort(F.filter(F.transform("words", lambda word: F.array_position(run, word)), lambda place: place > 0))
+    end = F.get(places, F.col("needed") - 1).cast("int")
+    later = F.slice(run, line + 1, F.greatest(end - line, F.lit(0)))
+    begins = F.size(F.array_intersect("words", later)) < F.col("needed")
+    return (candidates.where(shared >= F.col("needed")).where(begins)
             .groupBy("doc_id", "block", "label").agg(F.max(shared / F.size("words")).alias("containment")))
 
 

@@ -182,6 +182,19 @@ def test_licence_phrases_and_reordered_notices(spark, docs):
     assert [(r.doc_id, r.block, r.label, r.containment) for r in found] == [(1, 1, "bsd", 1.0)]
 
 
+def test_wrapped_notices_are_found_where_they_begin(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated files"
+    narrow = "\n".join("Permission is hereby granted, free of charge, to any person obtaining a copy of this software".split())
+    texts = [f"x\n\n# {bsd}\ny", f"/*\n * {mit}", narrow, f"{bsd}\n{bsd}", bsd.replace("\n", " much else" * 30 + "\n" + "much else " * 30)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(list)
+    for row in licenses.contained_notices(rows).collect():
+        found[row.doc_id, row.label].append(row.block)
+    assert {key: min(blocks) for key, blocks in found.items()} == {(0, "bsd"): 2, (1, "mit"): 1, (2, "mit"): 0, (3, "bsd"): 0}
+    assert found[0, "bsd"] == [2] and 2 in found[3, "bsd"]
+
+
 def test_toxic_words_are_learned_from_labels(spark):
     insults = ["blorgface", "snarkwit", "grumblehead"]
     made = []
