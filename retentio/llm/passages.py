@@ -65,7 +65,7 @@ class Neighbours:
 
     def __init__(self, least: int, run: int):
         self._least, self._run = least, run
-        self.first = self._before = self._leader = None
+        self.first = self._before = self._leader = self._opening = None
 
     def matches(self, rows: Iterable[tuple]) -> Iterator[tuple]:
         """Both sides of every match, as rows of :data:`MATCH`."""
@@ -81,13 +81,18 @@ class Neighbours:
                 if other[3] != row[3]:
                     for one, two in ((other, row), (row, other)):
                         yield one[3], one[4] - left, one[4] + self._run + right - 1, one[3] < two[3]
+            if not matched:
+                self._opening = self._opening or self._leader
             if not matched or row[3] < self._leader[3]:
                 self._leader = row
             self.first, self._before = self.first or row, row
 
     def edges(self) -> list[tuple]:
-        """What the suffixes of other tasks are still to be compared with."""
-        return [row for row in dict.fromkeys((self.first, self._leader, self._before)) if row is not None]
+        """What the suffixes of other tasks are still to be compared with.
+
+        The first matches may continue those of the task before, and the last ones
+        may go on in the next: the smallest document of each is among these."""
+        return [row for row in dict.fromkeys((self.first, self._opening, self._leader, self._before)) if row is not None]
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -161,7 +166,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         for batch in batches:
             yield _batch(list(neighbours.matches(_rows(batch))), MATCH)
 
-    # Three suffixes from each task at most.
+    # Four suffixes from each task at most.
     edges = matches.where("edge_key is not null").select(*(F.col(f"edge_{name}").alias(name) for name in SUFFIX.names))
     edges = edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(across, from_arrow_schema(MATCH))
     matches = matches.where("edge_key is null").select(*MATCH.names).unionByName(edges)

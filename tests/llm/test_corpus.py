@@ -3,6 +3,7 @@
 All texts here are made up for the tests, the insults in them included."""
 
 import hashlib
+import itertools
 import os
 import random
 import tempfile
@@ -123,6 +124,22 @@ def test_shared_passages_stay_in_one_document(docs):
     assert cut.count(" ".join(words(2, 70))) == 1
 
 
+def test_one_copy_stays_wherever_tasks_divide_a_group():
+    context = lambda *last: b"".join(k.to_bytes(4, "little") for k in (*range(1, 24), *last))
+    for ids in itertools.permutations([5, 50, 10, 70]):
+        # The contexts differ in their last word, so the documents are not in the order of their ids.
+        group = [(2, context(k), context(0), doc_id, 0) for k, doc_id in enumerate(ids)]
+        rows = [(1, context(0), context(0), 1, 0), *group, (3, context(0), context(0), 2, 0)]
+        for a, b in itertools.combinations(range(1, len(rows)), 2):
+            tasks, found, edges = [rows[:a], rows[a:b], rows[b:]], [], []
+            for task in tasks:
+                neighbours = passages.Neighbours(50, 26)
+                found += neighbours.matches(task)
+                edges += neighbours.edges()
+            found += passages.Neighbours(50, 26).matches(sorted(edges))
+            assert {doc_id for doc_id, _, _, kept in found if not kept} == {10, 50, 70}
+
+
 def test_byte_pairs_equal_the_public_library_and_decode(docs):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     public = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
