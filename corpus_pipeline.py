@@ -34,10 +34,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document stays of each group with 80 % of their five-word shingles in common."""
+    """One document stays of each group with 80 % of their five-word shingles in common.
+
+    Documents without an id belong to no group and stay."""
     groups = jaccard_join.near_duplicates(docs, n=5, percent=80)
-    stays = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(stays.hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from retentio.llm import (bpe, exact_dedup, fingerprints, jaccard_join, licenses, line_dedup, packing, passages, quality,
                           toxicity)
 from retentio.llm.tables import discard, stored
@@ -79,6 +80,13 @@ def test_near_duplicates_equal_all_pairs(docs, n, percent):
     assert got == groups(texts, n, percent)
 
 
+def test_documents_without_an_id_stay(spark):
+    text = " ".join(words(1, 100))
+    rows = spark.createDataFrame([(1, text), (2, text), (None, " ".join(words(2, 100))), (None, None)], "doc_id long, text string")
+    rest = corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in rest) == [(0, ""), (0, " ".join(words(2, 100))), (1, text)]
+
+
 def test_exact_duplicates_keep_the_greatest_id(spark, docs):
     path = docs.inputFiles()[0].rsplit("/", 1)[0]
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
