@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import bpe, exact_dedup, fingerprints, jaccard_join, licenses, line_dedup, packing, passages, quality, toxicity
+from retentio.llm import (bpe, collocations, exact_dedup, fingerprints, jaccard_join, licenses, line_dedup, mixing, packing, passages,
+                          quality, toxicity)
 from retentio.llm.tables import documents, labels, stored
 from retentio.session import new_run_dir
 
@@ -111,3 +112,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit(labels(spark, tables_dir).where(~held_out(F.col("doc_id"))), docs)
     return quality.score(docs.select("doc_id", "source", "lang", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources have set weights."""
+    return mixing.mixed_documents(documents(spark, tables_dir)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return collocations.collocations(documents(spark, tables_dir))
