@@ -16,19 +16,22 @@ runs of white space, where this does not hold, are cut by the pattern whole.
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMORY = 250_000
+#: Parts of texts, and words, that a task remembers.
+MEMORY = 200_000
 ROWS = 256
+#: Bytes of text whose new words are encoded together.
+TEXT = 4_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,77 +41,82 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class MergeReplay:
-    """Encodes words by a table of ranks."""
+    """Encodes many words at once by a table of ranks.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._tokens = {rank: token for token, rank in ranks.items()}
-        self._single = [ranks[bytes([code])] for code in range(256)]
-        self._merge = functools.lru_cache(1_000_000)(self._rank_of_pair)
-
-    def _rank_of_pair(self, left: int, right: int) -> int:
-        return self._ranks.get(self._tokens[left] + self._tokens[right], -1)
-
-    def __call__(self, words: Sequence[bytes]) -> list[list[int]]:
-        merge = self._merge
-        ids = [self._single[code] for word in words for code in word]
-        ends, starts, at = set(), [], 0
-        for word in words:
-            starts.append(at)
-            at += len(word)
-            ends.add(at)
-        after = list(range(1, len(ids) + 1))  # the next token's position; a word's last token has one in ends
-        before = list(range(-1, len(ids) - 1))
-        where: dict[int, list[int]] = {}
-
-        def note(left: int, right: int) -> int:
-            rank = merge(ids[left], ids[right])
-            if rank >= 0:
-                if rank not in where:
-                    where[rank] = []
-                    heapq.heappush(order, rank)
-                where[rank].append(left)
-            return rank
+    Tokens lie in arrays by position; ``size`` stands for the position after the last."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        self._single = np.array([ranks[bytes([code])] for code in range(256)])
+        merges = [
+            (ranks[token[:k]] << 32 | ranks[token[k:]], rank)
+            for token, rank in ranks.items() for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks
+        ]
+        self._pairs, self._ranks = np.array(sorted(merges) or [(-1, -1)]).T
+
+    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair makes, which is also its rank; -1 for none."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self._pairs, pairs).clip(max=len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pairs, self._ranks[at], -1)
+
+    def __call__(self, words: Sequence[bytes]) -> list[bytes]:
+        """The ids of each word, as little-endian 32-bit integers."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        size = int(lengths.sum())
+        ids = np.append(self._single[np.frombuffer(b"".join(words), np.uint8)], -1)
+        word = np.append(np.repeat(np.arange(len(words)), lengths), -1)
+        after, before = np.arange(1, size + 2).clip(max=size), np.arange(-1, size)
+        before[0] = size
+        rank = np.full(size + 1, -1)  # of the pair that begins at a position
+        where: dict[int, list[np.ndarray]] = {}
         order: list[int] = []
-        for right in range(1, len(ids)):
-            if right not in ends:
-                note(right - 1, right)
+
+        def note(places: np.ndarray) -> None:
+            """Rank the pairs that begin at ``places`` and add them to the index."""
+            follower = after[places]
+            rank[places] = found = np.where(word[places] == word[follower], self._merged(ids[places], ids[follower]), -1)
+            by_rank = np.argsort(found, kind="stable")
+            by_rank = by_rank[np.searchsorted(found[by_rank], 0) :]
+            ranks, first = np.unique(found[by_rank], return_index=True)
+            for merge, some in zip(ranks.tolist(), np.split(places[by_rank], first[1:])):
+                if merge not in where:
+                    where[merge] = []
+                    heapq.heappush(order, merge)
+                where[merge].append(some)
+
+        note(np.arange(size))
         while order:
-            rank = heapq.heappop(order)
-            places = sorted(where.pop(rank))
-            for k, left in enumerate(places):
-                right = after[left]
-                # An earlier merge may have taken either token.
-                if ids[left] < 0 or right in ends or merge(ids[left], ids[right]) != rank:
-                    continue
-                ids[left], ids[right] = rank, -1
-                follower = after[left] = after[right]
-                sooner = False
-                if follower not in ends:
-                    before[follower] = left
-                    sooner = 0 <= note(left, follower) < rank
-                if left not in ends and left > 0:
-                    sooner |= 0 <= note(before[left], left) < rank
-                if sooner:  # a lower rank has appeared: it comes before the other places
-                    if places[k + 1 :]:
-                        where[rank] = places[k + 1 :] + where.get(rank, [])
-                        heapq.heappush(order, rank)
-                    break
-        return [
-            [token for token in ids[start : start + len(word)] if token >= 0]
-            for start, word in zip(starts, words, strict=True)
-        ]
+            merge = heapq.heappop(order)
+            places = np.unique(np.concatenate(where.pop(merge)))
+            places = places[rank[places] == merge]  # an earlier merge may have taken either token
+            if not len(places):
+                continue
+            # A merge can bring up a lower rank in its word, so each word takes one at a time.
+            again = np.append(False, word[places[1:]] == word[places[:-1]])
+            if again.any():
+                where[merge] = [places[again]]
+                heapq.heappush(order, merge)
+                places = places[~again]
+            taken = after[places]
+            ids[places], ids[taken], rank[taken] = merge, -1, -1
+            after[places] = after[taken]
+            before[after[taken]] = places
+            left = before[places]
+            note(np.concatenate([left[word[left] == word[places]], places]))
+        standing = np.flatnonzero(ids[:size] >= 0)
+        found = ids[standing].astype("<u4").tobytes()
+        ends = (4 * np.searchsorted(standing, np.cumsum(lengths))).tolist()
+        return [found[start:end] for start, end in zip([0, *ends], ends)]
 
 
 class TextEncoder:
     """Encodes texts as little-endian 32-bit ids, remembering their parts.
 
     ``encode_pieces`` turns strings, each made of whole pieces of the split
-    pattern, into ids; it sees each frequent string once.
+    pattern, into ids or the bytes of ids; it sees each frequent string once.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[Sequence[int]]]):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[Sequence[int] | bytes]]):
         self._encode = encode_pieces
         self._known: dict[str, bytes | None] = {}
 
@@ -122,7 +130,8 @@ class TextEncoder:
         self._known.update(zip(plain, self._as_bytes([" " + part for part in plain]), strict=True))
 
     def _as_bytes(self, strings: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self._encode(strings)] if strings else []
+        found = self._encode(strings) if strings else []
+        return [ids if isinstance(ids, bytes) else np.array(ids, "<u4").tobytes() for ids in found]
 
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
         rows = [(text or "").split(" ") for text in texts]
@@ -138,34 +147,46 @@ class TextEncoder:
         return encoded
 
 
-def replaying(ranks: dict[bytes, int]) -> TextEncoder:
-    """An encoder that cuts strings by :data:`SPLIT` and replays the merges."""
-    replay, pattern = MergeReplay(ranks), regex.compile(SPLIT)
+def replaying(replay: MergeReplay) -> TextEncoder:
+    """An encoder that cuts strings by :data:`SPLIT` and replays the merges on words that it doesn't remember."""
+    pattern, known = regex.compile(SPLIT), {}
 
-    def encode(strings: list[str]) -> list[list[int]]:
+    def encode(strings: list[str]) -> list[bytes]:
         cut = [pattern.findall(string) for string in strings]
-        words = list({word for row in cut for word in row})
-        known = dict(zip(words, replay([word.encode() for word in words]), strict=True))
-        return [[token for word in row for token in known[word]] for row in cut]
+        words = {word for row in cut for word in row}
+        if len(known) + len(words) > MEMORY:
+            known.clear()
+        new = [word for word in words if word not in known]
+        known.update(zip(new, replay([word.encode() for word in new]), strict=True))
+        return [b"".join(map(known.__getitem__, row)) for row in cut]
 
     return TextEncoder(encode)
 
 
+def _slices(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """The batch in parts with up to about :data:`TEXT` bytes of text, one row at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(ends):
+        last = max(at + 1, int(np.searchsorted(ends, TEXT + (ends[at - 1] if at else 0), "right")))
+        yield batch.slice(at, last - at), texts.slice(at, last - at).to_pylist()
+        at = last
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``keys`` and ``ids``, the token ids of every whole text.
 
     One pass without a shuffle.  Null and empty texts have no ids.  Other
     columns are dropped, whatever their names.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(MergeReplay(ranks))
     rows = docs.select(*keys, F.col("text").alias("ids"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = replaying(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
-                found = encoder(part.column(len(keys)).to_pylist())
+            for part, texts in _slices(batch, batch.column(len(keys))):
+                found = encoder(texts)
                 offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], names=[*keys, "ids"])
