@@ -36,8 +36,10 @@ LEAST = 100
 BLOCK = 2_000_000
 #: The table of bits has up to 2**MOST_BITS bits (64 MB), whatever the size of the corpus.
 LEAST_BITS, MOST_BITS = 20, 29
+#: Different phrases that a task counts before it sends their automata on.
+PHRASES = 200_000
 #: Frequent pairs whose phrases are united in one task.
-PAIRS = 50_000
+PAIRS = 1000
 
 #: Line ends and sentence marks divide a text into pieces; tabs divide words like spaces.
 _SIGNS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
@@ -149,18 +151,20 @@ def weighted_phrases(depths: bytes, words: bytes, weights: bytes) -> Iterator[Co
             yield tuple(path), n
 
 
-def _hash_counts(texts: DataFrame, chosen: Callable[[Words], np.ndarray], least: int) -> tuple[DataFrame, DataFrame]:
-    """How often each of the ``chosen`` hashes occurs: all counts by task, and the hashes with at least ``least``."""
+def _frequent(texts: DataFrame, chosen: Callable[[Words], np.ndarray], least: int) -> DataFrame:
+    """Those of the ``chosen`` hashes that occur at least ``least`` times, with lang and n.
+
+    For each language, the row without a hash tells how many were chosen in all."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in blocks(batches):
             found, counts = np.unique(chosen(words), return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(counts)], names=["lang", "hash", "n"])
+                [pa.array([lang] * (len(found) + 1), pa.string()), pa.concat_arrays([pa.array(found.view(np.int64)), pa.nulls(1, pa.int64())]),
+                 pa.array([*counts.tolist(), int(counts.sum())], pa.int64())], names=["lang", "hash", "n"])
 
-    counts = stored(texts.mapInArrow(counted, "lang string, hash long, n long"), "hash_counts")
-    frequent = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return counts, stored(frequent.select("hash"), "frequent_hashes")
+    counts = texts.mapInArrow(counted, "lang string, hash long, n long")
+    return stored(counts.groupBy("lang", "hash").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("hash").isNull()), "frequent_hashes")
 
 
 def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -169,35 +173,44 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
 
     ``texts``: lang (not null) and text as bytes."""
     spark = texts.sparkSession
-    counts, frequent = _hash_counts(texts, lambda words: words.runs(1), least)
-    word_bits = spark.sparkContext.broadcast(Bits(frequent))
+    single = _frequent(texts, lambda words: words.runs(1), least)
+    word_bits = spark.sparkContext.broadcast(Bits(single.where("hash is not null").select("hash")))
 
     def likely_pairs(words: Words) -> np.ndarray:
         known = word_bits.value.known(words.runs(1))
         return known[1:] & known[:-1] & words.pairs_inside()
 
-    _, frequent = _hash_counts(texts, lambda words: words.runs(2)[likely_pairs(words)], least)
-    pair_bits = spark.sparkContext.broadcast(Bits(frequent))
-    ranges = frequent.count() // PAIRS + 1
+    pairs = _frequent(texts, lambda words: words.runs(2)[likely_pairs(words)], least).where("hash is not null").select("hash")
+    pair_bits = spark.sparkContext.broadcast(Bits(pairs))
+    ranges = pairs.count() // PAIRS + 1
+
+    def automata_of(phrases: Iterable[list]) -> pa.RecordBatch:
+        ranged: dict[tuple, list[Counted]] = {}
+        for lang, part, phrase, n in phrases:
+            ranged.setdefault((lang, part), []).append((phrase, n))
+        return pa.RecordBatch.from_pylist(
+            [dict(zip(SHARD.names, (*key, *automaton(sorted(found))), strict=True)) for key, found in ranged.items()], SHARD)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases: dict[int, list] = {}  # by hash: lang, range, words, count
         for lang, words in blocks(batches):
-            single, pairs = words.runs(1), words.runs(2)
-            begins = word_bits.value.known(single)
-            follows = likely_pairs(words)
-            follows[follows] = pair_bits.value.known(pairs[follows])
-            phrases: dict[int, list[Counted]] = {}
+            begins, follows, two = word_bits.value.known(words.runs(1)), likely_pairs(words), words.runs(2)
+            follows[follows] = pair_bits.value.known(two[follows])
             for n in range(1, longest + 1):
-                places = np.flatnonzero(begins)
-                _, first, times = np.unique(words.runs(n)[places], return_index=True, return_counts=True)
+                places, runs = np.flatnonzero(begins), words.runs(n)
+                found, first, times = np.unique(runs[places], return_index=True, return_counts=True)
                 places = places[first]
-                ends = (single if n == 1 else pairs)[places] % np.uint64(ranges)
-                for place, part, count in zip(places.tolist(), ends.tolist(), times.tolist(), strict=True):
-                    phrases.setdefault(part, []).append((words.phrase(place, n), count))
+                parts = (runs if n == 1 else two)[places] % np.uint64(ranges)
+                for run, place, part, count in zip(*(a.tolist() for a in (found, places, parts, times)), strict=True):
+                    if run in phrases:
+                        phrases[run][3] += count
+                    else:
+                        phrases[run] = [lang, part, words.phrase(place, n), count]
                 begins = begins[:-1] & follows[n - 1 :]
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(("lang", "part", "depths", "words", "weights"), (lang, part, *automaton(sorted(found))), strict=True))
-                 for part, found in phrases.items()], SHARD)
+            if len(phrases) >= PHRASES:
+                yield automata_of(phrases.values())
+                phrases = {}
+        yield automata_of(phrases.values())
 
     def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, sums = None, Counter()
@@ -216,7 +229,7 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
     automata = texts.mapInArrow(shards, "lang string, part long, depths binary, words binary, weights binary")
     counted = automata.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(
         united, "lang string, phrase string, words long, n long")
-    return stored(counted, "phrase_counts"), counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    return stored(counted, "phrase_counts"), single.where("hash is null").select("lang", F.col("n").alias("total"))
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, best: int = 2000) -> DataFrame:
