@@ -35,8 +35,8 @@ from retentio.llm.components import components
 from retentio.llm.tables import discard, stored
 from retentio.llm.words import HashedWords
 
-#: An n-gram counts as frequent from so many documents of a batch on; so many of the most frequent are put last.
-FREQUENT, MOST_FREQUENT = 5, 100_000
+#: N-grams are counted by 2**COUNTER_BITS counters, each for all hashes that begin with the same bits.
+COUNTER_BITS, PARTS = 21, 64
 #: Comparisons with one pivot that share a task.
 SHARE = 4000
 #: Regions up to this size are settled pair by pair.
@@ -56,48 +56,57 @@ def _digest(found: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
 
 
-def _sets(docs: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """doc_id, node (the digest of its set) and size; frequent n-grams with counts."""
+def _sets(docs: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
+    """doc_id, node (the digest of its set) and size; and how often n-grams occur in all documents, by counter."""
 
     def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             sets = [shingles(text, n) for text in batch.column(1).to_pylist()]
-            grams, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else ([], [])
-            often = counts >= FREQUENT
-            grams, counts = grams[often].view(np.int64), counts[often]
-            ids = [*batch.column(0).to_pylist(), *[None] * len(grams)]
-            nodes = np.concatenate([np.array([_digest(s) for s in sets], np.int64), grams])
-            sizes = np.concatenate([np.array([len(s) for s in sets], np.int64), counts])
+            places = np.concatenate([np.empty(0, np.uint64), *sets]) >> np.uint64(64 - COUNTER_BITS)
+            counts += np.bincount(places.astype(np.int64), minlength=len(counts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(nodes), pa.array(sizes), pa.array([True] * len(sets) + [False] * len(grams))],
-                names=["doc_id", "node", "size", "is_doc"])
+                [batch.column(0), pa.array([_digest(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names=["doc_id", "node", "size", "part", "counts"])
+        if counts.any():
+            # A task counts few n-grams twice: small numbers, which take little space once compressed.
+            parts = [part.clip(max=65535).astype("<u2").tobytes() for part in np.split(counts, PARTS)]
+            nothing = pa.nulls(PARTS, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [nothing, nothing, nothing, pa.array(range(PARTS), pa.int32()), pa.array(parts)], names=["doc_id", "node", "size", "part", "counts"])
 
-    found = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        summarised, "doc_id long, node long, size long, is_doc boolean"), "ngram_sets")
-    frequent = found.where("not is_doc").groupBy("node").agg(F.sum("size").alias("n")).orderBy(F.desc("n"), "node").limit(MOST_FREQUENT)
-    return found.where("is_doc").drop("is_doc"), frequent
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, "<u2").astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sums, pa.int32()), pa.array([s.clip(max=(1 << 32) - 1).astype("<u4").tobytes() for s in sums.values()], pa.binary())],
+            names=["part", "counts"])
 
+    found = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        summarised, "doc_id long, node long, size long, part int, counts binary"), "ngram_sets")
+    totals = found.where("part is not null").select("part", "counts").repartition("part").mapInArrow(summed, "part int, counts binary")
+    frequency = np.zeros((PARTS, (1 << COUNTER_BITS) // PARTS), np.uint32)
+    for part, counts in totals.collect():  # 4 * 2**COUNTER_BITS bytes at most
+        frequency[part] = np.frombuffer(counts, "<u4")
+    return found.where("part is null").select("doc_id", "node", "size"), frequency.ravel()
 
-def _regions(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """region, node, size and at, the number of the node's n-grams before this one.
 
-    ``frequent``: sorted n-grams and, beside them, their ranks by frequency."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _regions(docs: DataFrame, n: int, percent: int, frequency: np.ndarray) -> DataFrame:
+    """region, node, size and at, the number of the node's n-grams before this one."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks = shared.value
         for batch in batches:
             regions, nodes, lengths, sizes = [], [], [], []
             for text in batch.column(0).to_pylist():
                 found = shingles(text, n)
                 if not len(found):
                     continue
-                late = np.zeros(len(found), np.int64)
-                if len(known):
-                    at = np.searchsorted(known, found).clip(max=len(known) - 1)
-                    late = np.where(known[at] == found, ranks[at] + 1, 0)
+                often = shared.value[found >> np.uint64(64 - COUNTER_BITS)]
                 needed = -(-percent * len(found) // 100)
-                first = found[np.argsort(late, kind="stable")[: len(found) - needed + 1]]
+                first = found[np.argsort(often, kind="stable")[: len(found) - needed + 1]]
                 regions.append(first)
                 lengths.append(len(first))
                 nodes.append(_digest(found))
@@ -176,11 +185,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     spark = docs.sparkSession
     limit = 1 - percent / 100 + 1e-9
-    found, frequent = _sets(docs, n)
-    often = frequent.collect()  # MOST_FREQUENT rows at most
-    grams = np.array([row.node for row in often], np.int64).view(np.uint64)
-    order = np.argsort(grams)
-    regions = stored(_regions(docs, n, percent, np.stack([grams[order], (len(grams) - order).astype(np.uint64)])), "regions")
+    found, frequency = _sets(docs, n)
+    regions = stored(_regions(docs, n, percent, frequency), "regions")
 
     shared = regions.groupBy("region").agg(F.count(F.lit(1)).alias("left"), F.max("node").alias("a"), F.min("node").alias("b"))
     shared = stored(regions.join(shared.where("a <> b").select("region", "left"), "region").distinct(), "region_members")
