@@ -121,5 +121,9 @@ def pack(pieces: DataFrame, length: int = LENGTH, group: int = GROUP) -> DataFra
 
 
 def packed_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """The pieces of all documents with their ids and their places."""
-    return pack(stored(token_pieces(docs, ranks), "token_pieces"))
+    """The pieces of all documents with their ids and their places.
+
+    Only the lengths of the pieces are sorted and placed; the ids follow by the number of their row."""
+    pieces = stored(token_pieces(docs, ranks).withColumn("row", F.monotonically_increasing_id()), "token_pieces")
+    places = stored(pack(pieces.select("row", "doc_id", "piece", "length")).select("row", "sequence_id", "offset"), "places")
+    return pieces.join(places.hint("shuffle_hash"), "row").drop("row")
