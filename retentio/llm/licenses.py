@@ -110,18 +110,24 @@ def contained_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, co
     schema = "word string, label string, words array<string>, at int, needed int"
     # As many rows as the templates have words at most: a bounded broadcast.
     index = F.broadcast(spark.createDataFrame(prefixes, schema))
-    least, first = min(p[4] for p in prefixes), sorted({p[0] for p in prefixes})
+    least, first, longest = min(p[4] for p in prefixes), sorted({p[0] for p in prefixes}), max(map(len, split.values()))
     some = f"(?i)(?<!{WITHIN[:-1]})(?:{'|'.join(first)})(?!{WITHIN[:-1]})"
-    blocks = docs.where(text.rlike(some)).select("doc_id", F.posexplode(_blocks(text, max(map(len, split.values())))).alias("block", "run"))
-    ordered = F.array_intersect(F.array(*map(F.lit, order)), F.split(_lower(F.col("run")), BETWEEN))
-    blocks = blocks.where(F.col("run").rlike(some)).select("doc_id", "block", "run", ordered.alias("held")).where(F.size("held") >= least)
-    candidates = blocks.select("doc_id", "block", "run", "held", F.posexplode("held").alias("place", "word")).join(index, "word")
+    blocks = docs.where(text.rlike(some)).select("doc_id", F.posexplode(_blocks(text, longest)).alias("block", "run"))
+    blocks = blocks.where(F.col("run").rlike(some)).select(
+        "doc_id", "block", _words(_lower(F.col("run"))).alias("run"), F.size(_words(F.substring_index("run", "\n", 1))).alias("line"))
+    # Words far apart on a long line are no notice: lines are read in windows, which overlap by the longest template.
+    start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("line") - 1, F.lit(0)), F.lit(longest))).alias("start")
+    blocks = blocks.select("doc_id", "block", "run", "line", start).select(
+        "doc_id", "block", F.slice("run", F.col("start") + 1, F.lit(2 * longest)).alias("run"), (F.col("line") - F.col("start")).alias("line"))
+    ordered = F.array_intersect(F.array(*map(F.lit, order)), F.col("run"))
+    blocks = blocks.withColumn("held", ordered).where(F.size("held") >= least)
+    candidates = blocks.select("doc_id", "block", "run", "line", "held", F.posexplode("held").alias("place", "word")).join(index, "word")
     left = F.least(F.size("words") - F.col("at"), F.size("held") - F.col("place"))
     candidates = candidates.where(F.least("at", "place") + left >= F.col("needed"))
     shared = F.size(F.array_intersect("words", "held"))
     # The notice ends where enough of its words have appeared.  If the lines after
     # the first one hold enough of them up to there, it begins in one of those.
-    run, line = _words(_lower(F.col("run"))), F.size(_words(F.substring_index("run", "\n", 1)))
+    run, line = F.col("run"), F.col("line")
     places = F.array_sort(F.filter(F.transform("words", lambda word: F.array_position(run, word)), lambda place: place > 0))
     end = F.get(places, F.col("needed") - 1).cast("int")
     later = F.slice(run, line + 1, F.greatest(end - line, F.lit(0)))
