@@ -14,19 +14,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retentio.llm.tables import stored
-
 MODULUS = (1 << 60) - 1
-#: Three counters of 20 bits lie in each number; a phrase's hash feeds them from bits k, k + 20 and k + 40.
-COUNTERS = 1 | 1 << 20 | 1 << 40
-COUNTER = (1 << 20) - 1
+#: Two counters of 30 bits lie in each number; a phrase's hash feeds them from bits k and k + 30.
+#: They hold the phrases of a text of up to two thousand million words.
+SHIFTS = (0, 30)
+COUNTERS = sum(1 << shift for shift in SHIFTS)
+COUNTER = (1 << 30) - 1
 EXACT = 4
 SEEDS = (11, 12)
-#: Phrases end where white space follows one of these; the text around decides, not the place.
-PHRASE_END = r"(?<=[dehst.,;:!?])\s"
+#: A phrase is two successive words; of longer words, two successive parts.
+WORD = r"\S{1,12}"
 
 
 def fingerprints(texts: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
@@ -35,11 +35,13 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text: str = "text") -> D
     ``keys`` must tell the rows apart.  A null text counts as an empty one.
     """
     lines = texts.select(*keys, F.explode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("_line"))
-    phrases = lines.select(*keys, "_line", F.posexplode(F.split("_line", PHRASE_END)).alias("_at", "_phrase"))
+    words = lines.select(*keys, "_line", F.regexp_extract_all("_line", F.lit(WORD), F.lit(0)).alias("_words"))
+    pairs = F.transform("_words", lambda word, at: F.xxhash64(word, F.get("_words", at + 1)))
+    phrases = words.select(*keys, "_line", F.posexplode_outer(pairs).alias("_at", "_phrase"))
     hashed = phrases.select(
         *keys,
-        *(F.when(F.col("_at") == 0, F.xxhash64("_line", F.lit(k))).otherwise(0).alias(f"_line{k}") for k in (1, 2)),
-        *(F.xxhash64("_phrase", F.lit(seed)).alias(f"_phrase{seed}") for seed in SEEDS))
+        *(F.when(F.coalesce("_at", F.lit(0)) == 0, F.xxhash64("_line", F.lit(k))).otherwise(0).alias(f"_line{k}") for k in (1, 2)),
+        *(F.xxhash64(F.coalesce("_phrase", F.lit(0)), F.lit(seed)).alias(f"_phrase{seed}") for seed in SEEDS))
     low = F.lit((1 << 32) - 1)
     sums = [F.sum(part) for k in (1, 2) for part in (F.col(f"_line{k}").bitwiseAND(low), F.shiftrightunsigned(f"_line{k}", 32))]
     sums.append(F.count(F.lit(1)))
@@ -70,13 +72,13 @@ def likeness(a: Column, b: Column) -> Column:
     first = EXACT + 2
 
     def spread(x: Column, n: Column) -> Column:
-        """Sum of squares of the three counters' distances from what is expected of n phrases."""
-        parts = (F.shiftright(x, k).bitwiseAND(F.lit(COUNTER)) * 2 - n for k in (0, 20, 40))
+        """Sum of squares of the counters' distances from what is expected of n phrases."""
+        parts = (F.shiftright(x, k).bitwiseAND(F.lit(COUNTER)) * 2 - n for k in SHIFTS)
         return sum((p * p for p in parts), F.lit(0)).cast("double")
 
     def apart(x: Column, y: Column) -> Column:
         parts = ((F.shiftright(x, k).bitwiseAND(F.lit(COUNTER)) - F.shiftright(y, k).bitwiseAND(F.lit(COUNTER))) * 2 - (n_a - n_b)
-                 for k in (0, 20, 40))
+                 for k in SHIFTS)
         return sum((p * p for p in parts), F.lit(0)).cast("double")
 
     def total(values: Column) -> Column:
@@ -87,36 +89,3 @@ def likeness(a: Column, b: Column) -> Column:
     differing = total(F.zip_with(sketch_a, sketch_b, apart))
     near = F.when(both > 0, 1 - differing / both).otherwise(0.0)
     return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), near)))
-
-
-def with_next(ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``ids`` with ``next_id``, the next greater key (after the last: the first).
-
-    Keys are sorted in ranges; only each range's first key is compared with
-    the others', so no task sees all rows."""
-    ranged = stored(ids.repartitionByRange(key).withColumn("_range", F.spark_partition_id()), "ranges")
-    starts = ranged.groupBy("_range").agg(F.min(key).alias("_start"))
-    later = F.lead("_start").over(Window.orderBy("_range"))
-    first = F.min("_start").over(Window.partitionBy(F.lit(0)))
-    starts = starts.select("_range", F.coalesce(later, first).alias("_after"))
-    within = F.lead(key).over(Window.partitionBy("_range").orderBy(key))
-    return (ranged.withColumn("_within", within).join(starts, "_range")
-            .withColumn("next_id", F.coalesce("_within", "_after")).drop("_range", "_within", "_after"))
-
-
-def edited_neighbours(docs: DataFrame) -> DataFrame:
-    """Every document beside an edited copy, to see how fingerprints follow edits.
-
-    The copy's last quarter (rounded down) is replaced by as many characters
-    from the start of the next document by doc_id, or all of it.  Columns:
-    doc_id, next_id, n_chars, text, edited.
-    """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = stored(with_next(texts.select("doc_id", F.length("text").alias("n_chars"))), "document_order")
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("taker"), quarter.alias("n"))
-    heads = texts.join(wanted.hint("shuffle_hash"), "doc_id").select(
-        F.col("taker").alias("doc_id"), F.expr("substring(text, 1, n)").alias("head"))
-    whole = texts.join(order.hint("shuffle_hash"), "doc_id").join(heads, "doc_id")
-    kept = F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int"))
-    return whole.select("doc_id", "next_id", F.col("n_chars").cast("long").alias("n_chars"), "text", F.concat(kept, "head").alias("edited"))

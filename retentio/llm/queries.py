@@ -79,11 +79,12 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("digest").alias("text_sha256"))
 
 
-def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how near they are to each other and to the next document."""
-    texts = fingerprints.edited_neighbours(documents(spark, tables_dir))
-    both = texts.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                        F.posexplode(F.array("text", "edited")).alias("version", "text"))
+def fingerprint_likeness(versions: DataFrame) -> DataFrame:
+    """Fingerprints of documents and of edited copies, and how near they are to each other and to the next document.
+
+    ``versions``: doc_id, next_id, text and edited, the text of the copy."""
+    both = versions.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                           F.posexplode(F.array("text", "edited")).alias("version", "text"))
     keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
     found = fingerprints.fingerprints(both, [*keys, "version"]).groupBy(*keys).agg(
         *(F.first(F.when(F.col("version") == k, F.col("fingerprint")), True).alias(name) for k, name in ((0, "own"), (1, "edited"))))
