@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentio.llm.tables import new_name
+
 EDGE = b" \t\n\x0b\x0c\r"
 SLOTS = 4
 KICKS = 200
@@ -210,9 +212,10 @@ class LineIndex:
         doc_id keeps it, however often the line stands there.  A null text
         counts as one empty line and becomes an empty text.
         """
-        gone = self.dropped().groupBy("doc_id").agg(F.collect_list(F.struct("hi", "lo")).alias("gone"))
+        keys = new_name(docs, "gone")
+        gone = self.dropped().groupBy("doc_id").agg(F.collect_list(F.struct("hi", "lo")).alias(keys))
         rest = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-        joined = docs.select(*rest).join(gone.hint("shuffle_hash"), "doc_id", "left").select(*rest, "gone")
+        joined = docs.select(*rest).join(gone.hint("shuffle_hash"), "doc_id", "left").select(*rest, keys)
         least = self._least_chars
 
         def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

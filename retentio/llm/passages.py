@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from retentio.llm.tables import stored
+from retentio.llm.tables import new_name, stored
 from retentio.llm.words import HashedWords
 
 LEAST_WORDS = 50
@@ -186,8 +186,9 @@ def without_repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without the passages that another document keeps.
 
     All rows and columns stay; a text that was a copy as a whole becomes empty."""
-    drop = F.filter("passages", lambda p: ~p["kept"])
-    found = repeated_passages(docs, least).select("doc_id", drop.alias("_drop")).where(F.size("_drop") > 0)
+    drop = new_name(docs, "drop")
+    found = repeated_passages(docs, least).select(
+        "doc_id", F.filter("passages", lambda p: ~p["kept"]).alias(drop)).where(F.size(drop) > 0)
 
     @F.pandas_udf("string")
     def cut(texts, passages):
@@ -209,4 +210,4 @@ def without_repeats(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         return type(texts)([rest(t, p) for t, p in zip(texts, passages, strict=True)], index=texts.index, dtype=object)
 
     joined = docs.join(found.hint("shuffle_hash"), "doc_id", "left")
-    return joined.withColumn("text", cut("text", "_drop")).select(*docs.columns)
+    return joined.withColumn("text", cut("text", drop)).select(*docs.columns)

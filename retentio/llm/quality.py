@@ -128,7 +128,7 @@ def fit(labelled: DataFrame, docs: DataFrame, labelled_sample: int = LABELLED, p
     (whether labelled or not) take part, those whose ids hash lowest.  Null
     labels are ignored.  Without examples every document gets 0.5.
     """
-    lowest = F.xxhash64("doc_id")
+    docs, lowest = docs.select("doc_id", "source", "lang", "text"), F.xxhash64("doc_id")
     known = labelled.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("_label")).orderBy(lowest).limit(labelled_sample)
     others = docs.select("doc_id", F.lit(-1).alias("_label")).orderBy(F.xxhash64("doc_id", F.lit(1))).limit(pool_sample)
     # As many ids as the two sample sizes at most: a bounded broadcast.

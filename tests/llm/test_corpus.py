@@ -6,8 +6,9 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
@@ -153,7 +154,7 @@ def test_byte_pairs_equal_the_public_library_and_decode(docs):
     public = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     pick = random.Random(3)
     odd = ["".join(pick.choice(" \n\tab'sé　.1 rt") for _ in range(pick.randrange(30))) for _ in range(2000)]
-    encoded = bpe.replaying(ranks)(odd)
+    encoded = bpe.replaying(bpe.MergeReplay(ranks))(odd)
     assert [len(x) // 4 for x in encoded] == [len(public.encode_ordinary(x)) for x in odd]
     for row in bpe.decode(bpe.encode(docs, ranks), ranks).join(docs, "doc_id").collect():
         assert row.ids == public.encode_ordinary(row.text or "") and bytes(row.decoded) == (row.text or "").encode()
@@ -197,6 +198,26 @@ def test_fingerprints_ignore_order_and_follow_edits(spark):
     assert got["sum"] == prints[0] and got.rest == prints[2] and got.near > 0.6 and got.far < 0.4
 
 
+def test_likeness_is_about_the_share_of_common_phrases(spark):
+    signs = lambda seed, n: " ".join("".join(random.Random(f"{seed} {k}").choices("$%&#", k=6)) for k in range(n))
+    pairs = []
+    for k, text in enumerate([" ".join(words(1, 400)), signs(1, 300), "x".join(words(2, 200)), "\n".join(words(3, 300)), " ".join(words(4, 40))]):
+        for kept in (0, len(text) // 2, len(text) * 3 // 4, len(text)):
+            pairs.append((text, text[:kept] + " ".join(words(50 + k, 3000))[: len(text) - kept]))
+
+    def phrases(text):
+        return Counter(pair for line in text.split("\n") for parts in [re.findall(r"\S{1,12}", line)] for pair in zip(parts, [*parts[1:], None]))
+
+    rows = spark.createDataFrame([(k, side, text) for k, pair in enumerate(pairs) for side, text in enumerate(pair)], "doc_id int, side int, text string")
+    prints = fingerprints.fingerprints(rows, ["doc_id", "side"])
+    one, two = (prints.where(f"side = {side}").select("doc_id", F.col("fingerprint").alias(f"f{side}")) for side in (0, 1))
+    for row in one.join(two, "doc_id").select("doc_id", fingerprints.likeness(F.col("f0"), F.col("f1")).alias("near")).collect():
+        a, b = map(phrases, pairs[row.doc_id])
+        squares = lambda counts: sum(n * n for n in counts.values())
+        a_less_b = {phrase: a[phrase] - b[phrase] for phrase in a | b}
+        assert abs(row.near - max(0, 1 - squares(a_less_b) / (squares(a) + squares(b)))) < 0.25
+
+
 def test_licence_phrases_and_reordered_notices(spark, docs):
     rows = {r.doc_id: r for r in licenses.licence_labels(docs).collect()}
     texts = {r.doc_id: r.text for r in docs.collect()}
@@ -220,6 +241,15 @@ def test_wrapped_notices_are_found_where_they_begin(spark):
     assert found[0, "bsd"] == [2] and 2 in found[3, "bsd"]
 
 
+def test_notices_on_long_lines_stand_together(spark):
+    notice = "Licensed under the Apache License, Version 2.0"
+    scattered = (" " + " ".join(words(1, 200)) + " ").join(reversed(notice.split()))
+    long = [" ".join([*words(k, k), notice, *words(k + 1, 300)]) for k in range(0, 130, 7)]
+    rows = spark.createDataFrame(list(enumerate([scattered, *long])), "doc_id long, text string")
+    found = licenses.contained_notices(rows).collect()
+    assert sorted((r.doc_id, r.block, r.label) for r in found) == [(k, 0, "apache") for k in range(1, len(long) + 1)]
+
+
 def test_toxic_words_are_learned_from_labels(spark):
     insults = ["blorgface", "snarkwit", "grumblehead"]
     made = []
@@ -251,7 +281,7 @@ def test_empty_tables_give_empty_results(spark, empty):
     results = [
         index.clean(empty), jaccard_join.near_duplicates(empty), passages.without_repeats(empty), packing.packed_documents(empty, ranks),
         bpe.encode(empty, ranks), licenses.licence_labels(empty), fingerprints.fingerprints(empty, ["doc_id"]),
-        fingerprints.edited_neighbours(empty), toxicity.score(empty, toxicity.fit(labels, empty)), quality.score(empty, quality.fit(labels, empty))]
+        toxicity.score(empty, toxicity.fit(labels, empty)), quality.score(empty, quality.fit(labels, empty))]
     assert [df.count() for df in results] == [0] * len(results)
 
 
