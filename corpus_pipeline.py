@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import bpe, jaccard_join, line_dedup, packing, passages, queries, toxicity
-from retentio.llm.tables import documents, labels, stored
+from retentio.llm.tables import documents, labels, new_name, stored
 from retentio.session import new_run_dir
 
 
@@ -21,9 +21,14 @@ def _with_text(changed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Without documents that are more likely toxic than not."""
+    """Without documents that are more likely toxic than not.
+
+    All stay if the labelled documents don't tell what toxic text looks like."""
     model = toxicity.fit(labels(spark, tables_dir), docs)
-    return toxicity.score(docs, model, "_toxic").where("_toxic < 0.5").select(*docs.columns)
+    if not model.toxic:
+        return docs
+    score = new_name(docs, "toxic")
+    return toxicity.score(docs, model, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
