@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions import parse
 from retentio.operators.cleaning import text_column
+from retentio.sources.published import publish
 
 SILVER_CUSTOMER_COLUMNS = [
     "ID_PESSOA", "CIDADE", "NIVEL_CLIENTE", "DATA_ALTERACAO_NIVEL", "INGEST_DATE",
@@ -75,21 +76,14 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
-def write_silver_customers(customers: DataFrame, path: str) -> None:
-    """Replace the silver customer table at ``path`` if its primary key holds.
+def publish_customers(customers: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace the silver customer table ``name`` under ``root`` if its primary key holds.
 
-    Otherwise the stored table stays as it is, every violating key is written
-    to ``<path>_key_violations`` (replaced on each check), and
+    Otherwise the stored table stays as it is, every violating key is published
+    as ``<name>_key_violations`` (on each check), and
     :class:`PrimaryKeyViolation` tells their number and that place."""
-    report = f"{path.rstrip('/')}_key_violations"
-    primary_key_violations(customers).write.mode("overwrite").parquet(report)
-    bad = customers.sparkSession.read.parquet(report).count()
+    report = f"{name}_key_violations"
+    bad = publish(root, {report: primary_key_violations(customers)})[report].count()
     if bad:
-        raise PrimaryKeyViolation(f"{bad} silver customer keys are missing or repeated, see {report}")
-    customers.write.mode("overwrite").parquet(path)
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a table at ``path`` in full."""
-    df.write.mode("overwrite").parquet(path)
-
+        raise PrimaryKeyViolation(f"{bad} silver customer keys are missing or repeated, see table {report} in {root}")
+    return publish(root, {name: customers})[name]

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.functions import parse, text
-from retentio.operators import cleaning, matching, merge, quality, reports, rfv, silver
-from retentio.plans import flow, refresh
-from retentio.session import new_run_dir
+from retentio.operators import cleaning, matching, merge, quality, quarantine, reports, retention, rfv, silver
+from retentio.plans import backfill, flow, raw_files, refresh
+from retentio.session import new_run_dir, tables_root
 from retentio.sources import landing, sinks, tables
+from retentio.sources.published import publish
 from retentio.streaming import transactions as st
 
 log = logging.getLogger(__name__)
@@ -142,7 +143,7 @@ def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "landing")
     landing.land_files(files, root)
     rows = _written(landing.manifests(files, root), new_run_dir(spark, "manifests"))
-    landing.write_manifests(rows, files, root)
+    landing.write_manifests(rows, root)
     return rows
 
 
@@ -151,9 +152,10 @@ def ingest_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _landing_files(spark, tables_dir)
     root = new_run_dir(spark, "ingest")
     log_path = f"{root}/ingest_log"
-    for _ in range(2):
+    for run in range(2):
         landing.land_files(files, f"{root}/landing")
-        rows = landing.manifests(files, f"{root}/landing")
+        rows = _written(landing.manifests(files, f"{root}/landing"), f"{root}/manifests_{run}")
+        landing.write_manifests(rows, f"{root}/landing")
         landing.append_log(rows, log_path)
     return landing.read_log(spark, log_path)
 
@@ -166,7 +168,7 @@ def ingest_raw_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "ingest")
     landing.land_files(files, f"{root}/landing")
     rows = _written(landing.manifests(files, f"{root}/landing"), f"{root}/manifests")
-    landing.write_manifests(rows, files, f"{root}/landing")
+    landing.write_manifests(rows, f"{root}/landing")
     landing.append_log(rows, f"{root}/ingest_log")
     arr = landing.arrivals(files).select("file_id", "ingest_date", "kept")
     return rows.join(arr, "file_id").select(
@@ -244,9 +246,8 @@ def standardize_customer_cities(spark: SparkSession, tables_dir: str) -> DataFra
     std = flow.standardized_customers(spark, tables_dir)
     root = new_run_dir(spark, "standardized_customers")
     written = sinks.write_parquet_by_date(std, f"{root}/final")
-    matching.mapping_audit(written).write.mode("overwrite").parquet(f"{root}/mapping_audit")
-    cov = matching.match_coverage(written).first()
-    log.info("city match coverage: %s of %s rows (%s%%)", cov["n_matched"], cov["n_rows"], cov["coverage_pct"])
+    matching.mapping_audit(written).write.parquet(f"{root}/mapping_audit")
+    matching.match_coverage(written).write.parquet(f"{root}/match_coverage")
     return written
 
 
@@ -290,10 +291,8 @@ def load_silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed silver customers; the stored table is replaced only when the
     primary key holds (a failure is reported and the rows still returned)."""
     rows = flow.silver_customer_rows(spark, tables_dir)
-    path = new_run_dir(spark, "silver_customers")
     try:
-        silver.write_silver_customers(rows, path)
-        return spark.read.parquet(path)
+        return silver.publish_customers(rows, tables_root(spark), "silver_clientes")
     except silver.PrimaryKeyViolation as err:
         log.warning("%s; the silver customer table was not replaced", err)
         return rows
@@ -301,9 +300,21 @@ def load_silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed silver transactions, replacing the stored table."""
-    path = new_run_dir(spark, "silver_transactions")
-    silver.write_table(flow.silver_transaction_rows(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    return publish(tables_root(spark), {"silver_transacoes": flow.silver_transaction_rows(spark, tables_dir)})["silver_transacoes"]
+
+
+def load_silver_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load only valid customers and transactions into the silver tables and set
+    all other rows aside with their reasons; returns how many, by id and reason."""
+    # Both sides are used several times: type the rows once.
+    root = new_run_dir(spark, "quarantine")
+    customers, transactions = flow.silver_rows(spark, tables_dir)
+    good, bad = quarantine.split_customers(_written(customers, f"{root}/customers"))
+    good = _written(good, f"{root}/accepted_customers")
+    good_rows, bad_rows = quarantine.split_transactions(_written(transactions, f"{root}/transactions"), good)
+    stored = publish(tables_root(spark), {
+        "silver_clientes": good, "silver_transacoes": good_rows, "rejected_clientes": bad, "rejected_transacoes": bad_rows})
+    return quarantine.rejection_counts(clientes=stored["rejected_clientes"], transacoes=stored["rejected_transacoes"])
 
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,9 +363,7 @@ def rfv_segments_custom_bands(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def build_gold_rfv_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold customer × product RFV cube, stored in full and read back."""
-    path = new_run_dir(spark, "gold_cube")
-    silver.write_table(flow.gold_cube(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    return publish(tables_root(spark), {"gold_cubo_clientes": flow.gold_cube(spark, tables_dir)})["gold_cubo_clientes"]
 
 
 def _gold_inputs(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -362,16 +371,10 @@ def _gold_inputs(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataF
     under ``root`` so later checks reuse them instead of recomputing."""
     customers, transactions = flow.silver_rows(spark, tables_dir)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        writes = [
-            pool.submit(silver.write_table, customers, f"{root}/silver_customers"),
-            pool.submit(silver.write_table, transactions, f"{root}/silver_transactions"),
-        ]
-        for w in writes:
-            w.result()
-    cust = spark.read.parquet(f"{root}/silver_customers")
-    tx = spark.read.parquet(f"{root}/silver_transactions")
-    silver.write_table(rfv.rfv_cube(cust, tx), f"{root}/gold_cube")
-    return cust, tx, spark.read.parquet(f"{root}/gold_cube")
+        cust = pool.submit(_written, customers, f"{root}/silver_customers")
+        tx = pool.submit(_written, transactions, f"{root}/silver_transactions")
+        cust, tx = cust.result(), tx.result()
+    return cust, tx, _written(rfv.rfv_cube(cust, tx), f"{root}/gold_cube")
 
 
 def row_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -550,6 +553,17 @@ def refresh_raw_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh_raw_to_gold(spark, tables_dir, new_run_dir(spark, "refresh"))
 
 
+def refresh_gold_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole flow from the raw files of the newest day to the stored gold cube."""
+    files, cities = (tables.read_table(spark, tables_dir, name) for name in (tables.EXTRACT_FILES, tables.CITY_CANON))
+    return raw_files.refresh_from_files(spark, files, cities, new_run_dir(spark, "refresh_from_files"))
+
+
+def backfill_gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold cube of every day on which an extract landed, as it was then."""
+    return backfill.backfill(spark, tables_dir, new_run_dir(spark, "gold_history"))
+
+
 def store_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buying customers and value per store and overall RFV segment, to aim
     store-level campaigns at the right segments."""
@@ -571,3 +585,36 @@ def reactivation_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfv_score_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and value per combination of overall R, F and V scores."""
     return reports.rfv_score_grid(customer_rfv_segments(spark, tables_dir))
+
+
+def product_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who still buys a product, month by month after the first purchase of it."""
+    return retention.product_retention_cohorts(flow.silver_transaction_rows(spark, tables_dir))
+
+
+def migration_revenue_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spending before and after the move from the voucher to the top-up, by month of the move."""
+    return retention.migration_revenue(*flow.silver_rows(spark, tables_dir, cities=False))
+
+
+# The outcome of the last 60 days is known on the reference date.
+REPURCHASE_HORIZON = 60
+REPURCHASE_CUTOFF = rfv.REFERENCE_DATE - _dt.timedelta(days=REPURCHASE_HORIZON)
+
+
+def repurchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each customer was to buy again within 60 days, and who did.
+
+    Stores, beside the result and its ranking quality, the scores of today for
+    all customers, by which to reach them before they lapse."""
+    transactions = rfv.positive_amounts(flow.silver_transaction_rows(spark, tables_dir, products=False))
+    purchases = _written(transactions.where("ID_PESSOA is not null and DATA is not null").select("ID_PESSOA", "DATA"), new_run_dir(spark, "purchases"))
+    tested = _written(retention.repurchase_propensity(purchases, REPURCHASE_CUTOFF, REPURCHASE_HORIZON), new_run_dir(spark, "repurchase"))
+    quality_reached = retention.ranking_quality(tested)
+    log.warning("repurchase scores rank customers with an area under the curve of %.3f", quality_reached)
+    today = retention.RepurchaseModel(purchases, rfv.REFERENCE_DATE, REPURCHASE_HORIZON).score(
+        retention.purchase_features(purchases, rfv.REFERENCE_DATE))
+    publish(tables_root(spark), {
+        "repurchase_scores": today.select("ID_PESSOA", "score", F.lit(rfv.REFERENCE_DATE).alias("as_of")),
+        "repurchase_quality": spark.createDataFrame([(REPURCHASE_CUTOFF, quality_reached)], "cutoff date, area_under_curve double")})
+    return tested

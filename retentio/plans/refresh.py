@@ -19,30 +19,32 @@ from retentio.operators import cleaning, matching, quality, reports, rfv, silver
 from retentio.plans import flow
 from retentio.session import new_run_dir
 from retentio.sources import sinks
+from retentio.sources.published import publish
 
 log = logging.getLogger(__name__)
 
 
-def _customer_branch(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+def _customer_branch(spark: SparkSession, tables_dir: str, out_root: str, day: _dt.date | None) -> DataFrame:
     """Validated customers of the newest snapshot (typed Parquet for the next
-    stage, CSV for people), then standardised cities and the mapping audit."""
-    day = cleaning.newest_snapshot_date(flow.customer_extract(spark, tables_dir))
+    stage, CSV for people), then standardised cities, the mapping audit and the
+    share of customers whose city matched."""
+    day = day or cleaning.newest_snapshot_date(flow.customer_extract(spark, tables_dir))
     v_cust = sinks.write_parquet_by_date(
         flow.validated_customers(spark, tables_dir, day), f"{out_root}/validated/clientes", date=day)
     sinks.write_csv_snapshot(v_cust, f"{out_root}/validated_csv/clientes")
     standardized = matching.standardize_cities(
         v_cust, flow.city_index(spark, tables_dir), materialize_to=new_run_dir(spark, "city_mapping"))
     f_cust = sinks.write_parquet_by_date(standardized, f"{out_root}/final/clientes", date=day)
-    matching.mapping_audit(f_cust).write.mode("overwrite").parquet(f"{out_root}/final/city_mapping_audit")
+    publish(out_root, {"city_mapping_audit": matching.mapping_audit(f_cust), "city_match_coverage": matching.match_coverage(f_cust)})
     return f_cust
 
 
-def _transaction_branch(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+def _transaction_branch(spark: SparkSession, tables_dir: str, out_root: str, day: _dt.date | None) -> DataFrame:
     """Validated transactions of the newest snapshot (the cleaned amount text
     rides along for exact cents), then standardised products.  The product
     mapping is stored first, so that joining it broadcasts a table of known
     size instead of shuffling all transactions by product."""
-    day = cleaning.newest_snapshot_date(flow.transaction_extract(spark, tables_dir))
+    day = day or cleaning.newest_snapshot_date(flow.transaction_extract(spark, tables_dir))
     v_tx = sinks.write_parquet_by_date(
         flow.validated_transactions(spark, tables_dir, day, keep_amount_text=True), f"{out_root}/validated/transacoes", date=day)
     sinks.write_csv_snapshot(v_tx.drop(cleaning.text_column("VALOR_TRANSACAO")), f"{out_root}/validated_csv/transacoes")
@@ -56,30 +58,28 @@ def refresh_raw_to_gold(
     tables_dir: str,
     out_root: str,
     reference_date: _dt.date = rfv.REFERENCE_DATE,
+    customer_day: _dt.date | None = None,
+    transaction_day: _dt.date | None = None,
 ) -> DataFrame:
     """Run validate → standardise → silver → gold → checks and return the
-    stored gold cube.  The customer and transaction branches are independent
+    stored gold cube.  Both extracts are read at their newest snapshot unless its
+    date is given.  Silver and gold tables are published under ``out_root``.  The customer and transaction branches are independent
     until the silver stage and run from two driver threads at once."""
     with ThreadPoolExecutor(max_workers=2) as pool:
-        customers = pool.submit(_customer_branch, spark, tables_dir, out_root)
-        transactions = pool.submit(_transaction_branch, spark, tables_dir, out_root)
+        customers = pool.submit(_customer_branch, spark, tables_dir, out_root, customer_day)
+        transactions = pool.submit(_transaction_branch, spark, tables_dir, out_root, transaction_day)
         f_cust, f_tx = customers.result(), transactions.result()
 
     # Silver: transactions replaced in full; customers only when the key holds.
-    s_tx_path = f"{out_root}/silver/transacoes"
-    silver.write_table(silver.silver_transactions(f_tx), s_tx_path)
-    s_tx = spark.read.parquet(s_tx_path)
-    s_cust_rows = silver.silver_customers(f_cust)
+    s_tx = publish(out_root, {"silver_transacoes": silver.silver_transactions(f_tx)})["silver_transacoes"]
+    s_cust = silver.silver_customers(f_cust)
     try:
-        silver.write_silver_customers(s_cust_rows, f"{out_root}/silver/clientes")
-        s_cust = spark.read.parquet(f"{out_root}/silver/clientes")
+        s_cust = silver.publish_customers(s_cust, out_root, "silver_clientes")
     except silver.PrimaryKeyViolation as err:
         log.warning("%s; the previous silver customer table is kept", err)
-        s_cust = s_cust_rows
 
     # Gold cube and its checks.
-    silver.write_table(rfv.rfv_cube(s_cust, s_tx, reference_date), f"{out_root}/gold/cubo_clientes")
-    cube = spark.read.parquet(f"{out_root}/gold/cubo_clientes")
+    cube = publish(out_root, {"gold_cubo_clientes": rfv.rfv_cube(s_cust, s_tx, reference_date)})["gold_cubo_clientes"]
     wide = reports.customer_volume_pivot(s_cust, s_tx)
-    silver.write_table(quality.gold_sanity_checks(cube, wide, s_cust, s_tx), f"{out_root}/gold/sanity_checks")
+    publish(out_root, {"gold_sanity_checks": quality.gold_sanity_checks(cube, wide, s_cust, s_tx)})
     return cube

@@ -66,3 +66,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under :func:`work_root`."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/retentio/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def tables_root(spark: SparkSession) -> str:
+    """Where jobs keep the tables that each run replaces."""
+    return f"{work_root(spark)}/retentio/tables"

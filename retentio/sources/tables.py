@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 CUSTOMER_EXTRACT = "customer_extract"
 TRANSACTION_EXTRACT = "transaction_extract"
 LANDING_FILES = "landing_files"
+EXTRACT_FILES = "extract_files"
 CITY_CANON = "city_canon"
 SEGMENT_PLAYBOOK = "segment_playbook"
 

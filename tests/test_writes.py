@@ -5,11 +5,13 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from retentio.operators import merge, silver
 from retentio.plans import flow, refresh
 from retentio.plans import queries as jobs
+from retentio.sources import published
 
 
 def rows(df):
@@ -18,14 +20,16 @@ def rows(df):
 
 def test_refresh_rerun_gives_the_same_tables(spark, sf001):
     out = tempfile.mkdtemp(prefix="refresh-")
+
+    def tables():
+        dated = {t: rows(spark.read.parquet(f"{out}/{t}")) for t in ("validated/clientes", "validated/transacoes", "final/clientes", "final/transacoes")}
+        names = ("silver_transacoes", "gold_cubo_clientes", "gold_sanity_checks", "city_match_coverage")
+        return dated | {t: rows(published.read(spark, out, t)) for t in names}
+
     first = rows(refresh.refresh_raw_to_gold(spark, sf001, out))
-    tables = ["validated/clientes", "validated/transacoes", "final/clientes", "final/transacoes",
-              "silver/transacoes", "gold/cubo_clientes", "gold/sanity_checks"]
-    before = {t: rows(spark.read.parquet(f"{out}/{t}")) for t in tables}
-    second = rows(refresh.refresh_raw_to_gold(spark, sf001, out))
-    after = {t: rows(spark.read.parquet(f"{out}/{t}")) for t in tables}
-    assert first == second
-    assert before == after
+    before = tables()
+    assert rows(refresh.refresh_raw_to_gold(spark, sf001, out)) == first
+    assert tables() == before
     assert first == rows(flow.gold_cube(spark, sf001))
 
 
@@ -40,23 +44,31 @@ def test_refreshing_two_days_gives_the_second_days_cube(spark, sf001):
         cube = refresh.refresh_raw_to_gold(spark, f"{days}/{day}", f"{days}/out")
     assert rows(cube) == rows(flow.gold_cube(spark, sf001))
     # Every violating key is reported.
-    reported = spark.read.parquet(f"{days}/out/silver/clientes_key_violations")
+    reported = published.read(spark, f"{days}/out", "silver_clientes_key_violations")
     assert rows(reported) == rows(silver.primary_key_violations(flow.silver_customer_rows(spark, sf001)))
 
 
 def test_failed_key_check_keeps_previous_silver_customers(spark, sf001):
-    out = tempfile.mkdtemp(prefix="refresh-")
-    refresh.refresh_raw_to_gold(spark, sf001, out)
-    checks = dict(spark.read.parquet(f"{out}/gold/sanity_checks").collect())
-    # The extracts carry repeated customer ids, so the key check fails and no
-    # silver customer table is written; the cube is still built.
-    assert checks["duplicate_keys"] > 0
-    try:
-        spark.read.parquet(f"{out}/silver/clientes").count()
-        stored = True
-    except Exception:
-        stored = False
-    assert not stored
+    out = tempfile.mkdtemp(prefix="silver-")
+    customers = flow.silver_customer_rows(spark, sf001, cities=False)
+    good = customers.where("ID_PESSOA is not null").dropDuplicates(["ID_PESSOA"])
+    stored = rows(silver.publish_customers(good, out, "clientes"))
+    # The extract carries repeated customer ids.
+    with pytest.raises(silver.PrimaryKeyViolation):
+        silver.publish_customers(customers, out, "clientes")
+    assert rows(published.read(spark, out, "clientes")) == stored == rows(good)
+
+
+def test_tables_are_replaced_together_or_not_at_all(spark):
+    out = tempfile.mkdtemp(prefix="published-")
+    with pytest.raises(KeyError):
+        published.read(spark, out, "a")
+    published.publish(out, {"a": spark.range(3), "b": spark.range(4)})
+    with pytest.raises(Exception, match="made up"):
+        published.publish(out, {"a": spark.range(9), "b": spark.range(2).selectExpr("raise_error('made up') as id")})
+    assert [published.read(spark, out, name).count() for name in "ab"] == [3, 4]
+    published.publish(out, {"b": spark.range(1)})
+    assert [published.read(spark, out, name).count() for name in "ab"] == [3, 1]
 
 
 def test_merge_updates_changed_ids_only(spark, sf001):
