@@ -19,6 +19,7 @@ documents hardly use.
 from __future__ import annotations
 
 import functools
+import sys
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -151,11 +152,13 @@ def fit(labelled: DataFrame, docs: DataFrame, toxic_sample: int = TOXIC_SAMPLE,
             rows = batch.to_pydict()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(rows["doc_id"], pa.int64()), "toxic": pa.array(map(int, rows["toxic"]), pa.int32()),
-                "words": pa.array([windows(t) for t in rows["text"]], pa.list_(pa.string()))})
+                "words": pa.array(["\n".join(windows(t)) for t in rows["text"]], pa.string())})
 
-    found = sample.mapInArrow(distinct_windows, "doc_id long, toxic int, words array<string>").collect()
+    found = sample.mapInArrow(distinct_windows, "doc_id long, toxic int, words string").collect()
     found.sort(key=lambda row: zlib.crc32(str(row.doc_id).encode()))
-    return learn([row.words for row in found if row.toxic == 1], [row.words for row in found if row.toxic == 0])
+    # Most windows stand in many documents; each is kept in memory once.
+    apart = lambda label: [[sys.intern(word) for word in row.words.split("\n") if word] for row in found if row.toxic == label]
+    return learn(apart(1), apart(0))
 
 
 def _unlike(documents: list[list[str]]) -> list[list[str]]:
