@@ -158,7 +158,9 @@ def fit(labelled: DataFrame, docs: DataFrame, toxic_sample: int = TOXIC_SAMPLE,
     found.sort(key=lambda row: zlib.crc32(str(row.doc_id).encode()))
     # Most windows stand in many documents; each is kept in memory once.
     apart = lambda label: [[sys.intern(word) for word in row.words.split("\n") if word] for row in found if row.toxic == label]
-    return learn(apart(1), apart(0))
+    model = learn(apart(1), apart(0))
+    _gain.cache_clear()  # scores are computed by the tasks, not here
+    return model
 
 
 def _unlike(documents: list[list[str]]) -> list[list[str]]:
