@@ -9,9 +9,9 @@ the first two words of their phrases; those that hold the same range are united
 and their weights added.  The parts of a phrase are then looked up in the
 automata of all ranges.
 
-A phrase can only be frequent if all its words and pairs of neighbours are.
-These are counted first, and phrases are formed only where every pair may be
-frequent.  The test is a table of bits by hash: it lets some rare pairs through,
+A phrase can only be frequent if all its shorter runs of words are.  Words, pairs
+and triples are therefore counted first, and phrases are formed only where all of
+theirs may be frequent.  The test is a table of bits by hash: it lets some rare runs through,
 which are counted and dropped later, and never stops a frequent one.
 """
 
@@ -19,11 +19,12 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ from retentio.llm.words import mixed
 
 LONGEST = 5
 LEAST = 100
+#: Runs of up to so many words are counted before phrases are formed.
+COUNTED_FIRST = 3
 #: Bytes of text that are counted at a time.
 BLOCK = 2_000_000
 #: The table of bits has up to 2**MOST_BITS bits (64 MB), whatever the size of the corpus.
@@ -151,6 +154,21 @@ def weighted_phrases(depths: bytes, words: bytes, weights: bytes) -> Iterator[Co
             yield tuple(path), n
 
 
+def likely_runs(words: Words, bits: Sequence[Bits], longest: int) -> Iterator[np.ndarray]:
+    """For runs of 1 to ``longest`` words: whether the run at each place may be frequent.
+
+    ``bits``: the frequent runs of 1, 2, ... words, as far as they are known."""
+    likely = np.ones(len(words.runs(1)), bool)
+    for n in range(1, longest + 1):
+        if n > 1:
+            likely = likely[:-1] & likely[1:]
+        if n == 2:
+            likely &= words.pairs_inside()
+        if n <= len(bits):
+            likely[likely] = bits[n - 1].known(words.runs(n)[likely])
+        yield likely
+
+
 def _frequent(texts: DataFrame, chosen: Callable[[Words], np.ndarray], least: int) -> DataFrame:
     """Those of the ``chosen`` hashes that occur at least ``least`` times, with lang and n.
 
@@ -172,17 +190,19 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
     and lang and total, the number of all its words.
 
     ``texts``: lang (not null) and text as bytes."""
-    spark = texts.sparkSession
-    single = _frequent(texts, lambda words: words.runs(1), least)
-    word_bits = spark.sparkContext.broadcast(Bits(single.where("hash is not null").select("hash")))
-
-    def likely_pairs(words: Words) -> np.ndarray:
-        known = word_bits.value.known(words.runs(1))
-        return known[1:] & known[:-1] & words.pairs_inside()
-
-    pairs = _frequent(texts, lambda words: words.runs(2)[likely_pairs(words)], least).where("hash is not null").select("hash")
-    pair_bits = spark.sparkContext.broadcast(Bits(pairs))
-    ranges = pairs.count() // PAIRS + 1
+    known: list[Broadcast[Bits]] = []
+    for n in range(1, min(longest, COUNTED_FIRST) + 1):
+        def chosen(words: Words, n: int = n, known: tuple = tuple(known)) -> np.ndarray:
+            *_, likely = likely_runs(words, [bits.value for bits in known], n)
+            return words.runs(n)[likely]
+
+        frequent = _frequent(texts, chosen, least)
+        hashes = frequent.where("hash is not null").select("hash")
+        known.append(texts.sparkSession.sparkContext.broadcast(Bits(hashes)))
+        if n == 1:
+            totals = frequent.where("hash is null").select("lang", F.col("n").alias("total"))
+        if n == 2:
+            ranges = hashes.count() // PAIRS + 1
 
     def automata_of(phrases: Iterable[list]) -> pa.RecordBatch:
         ranged: dict[tuple, list[Counted]] = {}
@@ -194,10 +214,9 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases: dict[int, list] = {}  # by hash: lang, range, words, count
         for lang, words in blocks(batches):
-            begins, follows, two = word_bits.value.known(words.runs(1)), likely_pairs(words), words.runs(2)
-            follows[follows] = pair_bits.value.known(two[follows])
-            for n in range(1, longest + 1):
-                places, runs = np.flatnonzero(begins), words.runs(n)
+            two = words.runs(2)
+            for n, likely in enumerate(likely_runs(words, [bits.value for bits in known], longest), start=1):
+                places, runs = np.flatnonzero(likely), words.runs(n)
                 found, first, times = np.unique(runs[places], return_index=True, return_counts=True)
                 places = places[first]
                 parts = (runs if n == 1 else two)[places] % np.uint64(ranges)
@@ -206,7 +225,6 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
                         phrases[run][3] += count
                     else:
                         phrases[run] = [lang, part, words.phrase(place, n), count]
-                begins = begins[:-1] & follows[n - 1 :]
             if len(phrases) >= PHRASES:
                 yield automata_of(phrases.values())
                 phrases = {}
@@ -229,7 +247,7 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
     automata = texts.mapInArrow(shards, "lang string, part long, depths binary, words binary, weights binary")
     counted = automata.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(
         united, "lang string, phrase string, words long, n long")
-    return stored(counted, "phrase_counts"), single.where("hash is null").select("lang", F.col("n").alias("total"))
+    return stored(counted, "phrase_counts"), totals
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, best: int = 2000) -> DataFrame:
