@@ -16,6 +16,7 @@ runs of white space, where this does not hold, are cut by the pattern whole.
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
 from collections.abc import Callable, Iterator, Sequence
 
@@ -27,11 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Parts of texts, and words, that a task remembers.
-MEMORY = 200_000
+#: Characters of parts of texts, and of words, that a process remembers at least.
+MEMORY = 3_000_000
 ROWS = 256
 #: Bytes of text whose new words are encoded together.
-TEXT = 4_000_000
+TEXT = 16_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,6 +41,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _first_of_equals(ordered: np.ndarray) -> np.ndarray:
+    """Where a value begins that differs from the one before."""
+    first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    return first
+
+
 class MergeReplay:
     """Encodes many words at once by a table of ranks.
 
@@ -75,24 +83,28 @@ class MergeReplay:
             """Rank the pairs that begin at ``places`` and add them to the index."""
             follower = after[places]
             rank[places] = found = np.where(word[places] == word[follower], self._merged(ids[places], ids[follower]), -1)
-            by_rank = np.argsort(found, kind="stable")
-            by_rank = by_rank[np.searchsorted(found[by_rank], 0) :]
-            ranks, first = np.unique(found[by_rank], return_index=True)
-            for merge, some in zip(ranks.tolist(), np.split(places[by_rank], first[1:])):
+            made = np.flatnonzero(found >= 0)
+            by_rank = made[np.argsort(found[made], kind="stable")]
+            ranks, sorted_places = found[by_rank], places[by_rank]
+            first = np.flatnonzero(_first_of_equals(ranks))
+            starts = first.tolist()
+            for merge, start, end in zip(ranks[first].tolist(), starts, [*starts[1:], len(ranks)]):
                 if merge not in where:
                     where[merge] = []
                     heapq.heappush(order, merge)
-                where[merge].append(some)
+                where[merge].append(sorted_places[start:end])
 
         note(np.arange(size))
         while order:
             merge = heapq.heappop(order)
-            places = np.unique(np.concatenate(where.pop(merge)))
+            places = np.concatenate(where.pop(merge))
             places = places[rank[places] == merge]  # an earlier merge may have taken either token
+            places.sort()
+            places = places[_first_of_equals(places)]
             if not len(places):
                 continue
             # A merge can bring up a lower rank in its word, so each word takes one at a time.
-            again = np.append(False, word[places[1:]] == word[places[:-1]])
+            again = ~_first_of_equals(word[places])
             if again.any():
                 where[merge] = [places[again]]
                 heapq.heappush(order, merge)
@@ -109,6 +121,29 @@ class MergeReplay:
         return [found[start:end] for start, end in zip([0, *ends], ends)]
 
 
+class Remembered:
+    """Keeps answers to strings as long as they are asked for.
+
+    Once :data:`MEMORY` characters have come in, those not asked for since the last time are forgotten."""
+
+    def __init__(self, answer: Callable[[list[str]], list[bytes | None]]):
+        self._answer = answer
+        self._recent: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
+        self._size = 0
+
+    def __call__(self, strings: set[str]) -> dict[str, bytes | None]:
+        """Answers to ``strings``, among others."""
+        if self._size > MEMORY:
+            self._older, self._recent, self._size = self._recent, {}, 0
+        missing = strings.difference(self._recent)
+        new = [string for string in missing if string not in self._older]
+        self._recent.update((string, self._older[string]) for string in missing.difference(new))
+        self._recent.update(zip(new, self._answer(new), strict=True))
+        self._size += sum(map(len, missing))
+        return self._recent
+
+
 class TextEncoder:
     """Encodes texts as little-endian 32-bit ids, remembering their parts.
 
@@ -118,47 +153,47 @@ class TextEncoder:
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[Sequence[int] | bytes]]):
         self._encode = encode_pieces
-        self._known: dict[str, bytes | None] = {}
+        self._known = Remembered(self._after_space)
 
-    def _learn(self, parts: set[str]) -> None:
-        new = [part for part in parts if part not in self._known]
-        if len(self._known) + len(new) > MEMORY:
-            self._known.clear()
-            new = list(parts)
-        plain = [part for part in new if part and not part[-1].isspace()]
-        self._known.update(dict.fromkeys(new))
-        self._known.update(zip(plain, self._as_bytes([" " + part for part in plain]), strict=True))
+    def _after_space(self, parts: list[str]) -> list[bytes | None]:
+        """The ids of each part with the space before it; None where the pattern may cut across its ends."""
+        plain = [part for part in parts if part and not part[-1].isspace()]
+        found = dict(zip(plain, self._as_bytes([" " + part for part in plain]), strict=True))
+        return list(map(found.get, parts))
 
     def _as_bytes(self, strings: list[str]) -> list[bytes]:
         found = self._encode(strings) if strings else []
         return [ids if isinstance(ids, bytes) else np.array(ids, "<u4").tobytes() for ids in found]
 
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
-        rows = [(text or "").split(" ") for text in texts]
-        self._learn({part for row in rows for part in row[1:]})
-        firsts = self._as_bytes([row[0] for row in rows])
+        parts, firsts = set(), []
+        for text in texts:
+            first, *rest = (text or "").split(" ")
+            firsts.append(first)
+            parts.update(rest)
+        known = self._known(parts)
         encoded = []
-        for text, row, first in zip(texts, rows, firsts, strict=True):
-            found = list(map(self._known.__getitem__, row[1:]))
-            if None in found or row[0][-1:].isspace():
+        for text, first, ids in zip(texts, firsts, self._as_bytes(firsts), strict=True):
+            found = list(map(known.__getitem__, (text or "").split(" ")[1:]))
+            if None in found or first[-1:].isspace():
                 encoded += self._as_bytes([text])
             else:
-                encoded.append(first + b"".join(found))
+                encoded.append(ids + b"".join(found))
         return encoded
 
 
+@functools.lru_cache(1)
 def replaying(replay: MergeReplay) -> TextEncoder:
-    """An encoder that cuts strings by :data:`SPLIT` and replays the merges on words that it doesn't remember."""
-    pattern, known = regex.compile(SPLIT), {}
+    """An encoder that cuts strings by :data:`SPLIT` and replays the merges on words that it doesn't remember.
+
+    Kept per process: its memory of words serves later tasks."""
+    pattern = regex.compile(SPLIT)
+    known = Remembered(lambda words: replay([word.encode() for word in words]))
 
     def encode(strings: list[str]) -> list[bytes]:
         cut = [pattern.findall(string) for string in strings]
-        words = {word for row in cut for word in row}
-        if len(known) + len(words) > MEMORY:
-            known.clear()
-        new = [word for word in words if word not in known]
-        known.update(zip(new, replay([word.encode() for word in new]), strict=True))
-        return [b"".join(map(known.__getitem__, row)) for row in cut]
+        ids = known({word for row in cut for word in row})
+        return [b"".join(map(ids.__getitem__, row)) for row in cut]
 
     return TextEncoder(encode)
 
@@ -196,11 +231,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keys: Sequence[str] = ("doc
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], output: str = "decoded") -> DataFrame:
     """``encoded`` with the bytes that its ``ids`` stand for, in column ``output``."""
-    shared = encoded.sparkSession.sparkContext.broadcast([t for t, _ in sorted(ranks.items(), key=lambda x: x[1])])
-
-    @F.pandas_udf("binary")
-    def bytes_of(ids):
-        token = shared.value.__getitem__
-        return ids.map(lambda row: b"".join(map(token, row.tolist())), na_action="ignore")
+    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(sorted(ranks, key=ranks.get), pa.binary()))
+
+    @F.arrow_udf("binary")
+    def bytes_of(ids: pa.Array) -> pa.Array:
+        # The tokens of all rows lie one after another; a row's bytes end where its last token does.
+        found = shared.value.take(ids.flatten())
+        rows = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        ends = np.append(0, np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False), dtype=np.int32)).astype(np.int32)[rows]
+        content = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), found.buffers()[2]])
+        return pc.if_else(ids.is_valid(), content, None)
 
     return encoded.withColumn(output, bytes_of("ids"))

@@ -160,6 +160,21 @@ def test_byte_pairs_equal_the_public_library_and_decode(docs):
         assert row.ids == public.encode_ordinary(row.text or "") and bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    texts = [" ".join(words(7 * k % 40, 9)) for k in range(200)]
+    want = bpe.replaying(bpe.MergeReplay(ranks))(texts)
+    monkeypatch.setattr(bpe, "MEMORY", 60)
+    forgetful = bpe.replaying(bpe.MergeReplay(ranks))
+    assert [forgetful([text])[0] for text in texts] == want
+
+
+def test_documents_without_text_decode_to_nothing(spark):
+    ranks = {bytes([code]): code for code in range(256)}
+    docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
+    assert {(r.doc_id, bytes(r.decoded)) for r in bpe.decode(bpe.encode(docs, ranks), ranks).collect()} == {(1, b""), (2, b"")}
+
+
 def test_sequences_are_filled_without_gaps(docs):
     folder = os.environ["TOKENIZER_DIR"]
     ranks = bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
