@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of parts of texts, and of words, that a process remembers at least.
-MEMORY = 1_500_000
+MEMORY = 800_000
 ROWS = 256
 #: Bytes of text whose new words are encoded together.
 TEXT = 4_000_000
