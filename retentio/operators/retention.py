@@ -66,6 +66,36 @@ def migration_revenue(customers: DataFrame, transactions: DataFrame, window: int
         F.count_if(F.col("value_after") < F.col("value_before")).alias("n_lower"))
 
 
+def monthly_segments(transactions: DataFrame, first: _dt.date, last: _dt.date, bands: rfv.Bands = rfv.DEFAULT_BANDS) -> DataFrame:
+    """Every customer's RFV segment at each month start from ``first`` to ``last``,
+    as it was known then, and the one of the month before.
+
+    Purchases are summed up per customer and month once; totals run over these few
+    rows, and each total is repeated for the months until the next purchase."""
+    next_start = F.add_months(F.trunc(F.date_sub("DATA", 1), "month"), 1)
+    monthly = (
+        rfv.positive_amounts(transactions)
+        .where(F.col("ID_PESSOA").isNotNull() & (F.col("DATA") <= F.lit(last)))
+        .groupBy("ID_PESSOA", F.greatest(next_start, F.lit(first)).alias("since"))
+        .agg(F.max("DATA").alias("latest"), F.count(F.lit(1)).alias("n"), F.sum("VALOR_TRANSACAO").alias("value"))
+    )
+    by_month = Window.partitionBy("ID_PESSOA").orderBy("since")
+    until = F.coalesce(F.add_months(F.lead("since").over(by_month), -1), F.lit(last))
+    known = monthly.select(
+        "ID_PESSOA", F.max("latest").over(by_month).alias("latest"), F.sum("n").over(by_month).alias("frequencia"),
+        F.sum("value").over(by_month).cast("decimal(28,2)").alias("valor_total"),
+        F.sequence("since", until, F.expr("interval 1 month")).alias("months"))
+    dated = known.withColumn("ref_date", F.explode("months")).withColumn("recencia_dias", F.datediff("ref_date", "latest"))
+    scored = dated.select(
+        "ref_date", "ID_PESSOA", "recencia_dias", "frequencia", "valor_total",
+        rfv.score_at_most(F.col("recencia_dias"), bands.recency).alias("r_score"),
+        rfv.score_at_least(F.col("frequencia"), bands.frequency).alias("f_score"),
+        rfv.score_at_least(F.col("valor_total"), bands.value).alias("v_score"))
+    named = scored.withColumn("rfv_score", F.expr("r_score + f_score + v_score")).withColumn("cluster_rfv", rfv.segment_name(F.col("rfv_score")))
+    # A customer once known has a row in every later month, so the row before is the month before.
+    return named.withColumn("cluster_before", F.lag("cluster_rfv").over(Window.partitionBy("ID_PESSOA").orderBy("ref_date")))
+
+
 #: Days before the cut-off in which purchases are counted separately.
 RECENT = (30, 60, 120, 240)
 FEATURES = ["purchases", *(f"last_{days}" for days in RECENT), "recency"]

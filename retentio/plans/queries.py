@@ -597,6 +597,13 @@ def migration_revenue_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.migration_revenue(*flow.silver_rows(spark, tables_dir, cities=False))
 
 
+def monthly_segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's segment at each month start of the last two years, to see who lapses and who comes back."""
+    last = rfv.REFERENCE_DATE
+    return retention.monthly_segments(
+        flow.silver_transaction_rows(spark, tables_dir, products=False), last.replace(year=last.year - 2), last)
+
+
 # The outcome of the last 60 days is known on the reference date.
 REPURCHASE_HORIZON = 60
 REPURCHASE_CUTOFF = rfv.REFERENCE_DATE - _dt.timedelta(days=REPURCHASE_HORIZON)

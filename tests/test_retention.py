@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from retentio.operators import reports, retention
+from retentio.operators import reports, retention, rfv
 from retentio.plans import flow
 
 DAY = dt.timedelta(days=1)
@@ -64,6 +64,32 @@ def test_spending_around_the_move_to_the_top_up(silver, dated):
     assert {r[0]: list(r)[1:] for r in retention.migration_revenue(*silver).collect()} == dict(expected)
 
 
+def test_segments_of_each_month_follow_the_purchases_until_then(spark, silver, dated):
+    first, last = dt.date(2022, 2, 1), dt.date(2024, 2, 1)
+    history = retention.monthly_segments(silver[1], first, last).collect()
+    found = {(r.ref_date, r.ID_PESSOA): r for r in history}
+    purchases = defaultdict(list)
+    for r in dated:
+        purchases[r.ID_PESSOA].append((r.DATA, r.VALOR_TRANSACAO))
+    expected = {}
+    for ahead in range(25):
+        for customer, bought in purchases.items():
+            past = [(day, value) for day, value in bought if day <= month(first, ahead)]
+            if past:
+                expected[month(first, ahead), customer] = (
+                    (month(first, ahead) - max(past)[0]).days, len(past), sum(value for _, value in past))
+    assert len(history) == len(found)
+    assert {key: (r.recencia_dias, r.frequencia, r.valor_total) for key, r in found.items()} == expected
+    for (day, customer), r in found.items():
+        before = found.get((month(day, -1), customer))
+        assert r.cluster_before == (before and before.cluster_rfv)
+    # At the reference date the segments are the overall ones, for customers without later or undated purchases.
+    undated = {r.ID_PESSOA for r in rfv.positive_amounts(silver[1]).where("DATA is null").collect()}
+    same = [r for r in rfv.customer_segments(*silver).collect()
+            if r.ID_PESSOA in purchases and r.ID_PESSOA not in undated and max(purchases[r.ID_PESSOA])[0] <= last]
+    assert same and all(found[last, r.ID_PESSOA].cluster_rfv == r.cluster_rfv_total for r in same)
+
+
 def test_scores_rank_as_well_as_purchase_counts_and_ignore_the_future(spark, dated):
     cutoff = dt.date(2023, 12, 3)
     purchases = spark.createDataFrame([(r.ID_PESSOA, r.DATA) for r in dated], "ID_PESSOA long, DATA date").cache()
