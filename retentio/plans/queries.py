@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.functions import parse, text
-from retentio.operators import cleaning, matching, merge, quality, quarantine, reports, retention, rfv, silver
+from retentio.operators import cleaning, matching, merge, quality, quarantine, reports, retention, rfv, silver, variants
 from retentio.plans import backfill, flow, raw_files, refresh
 from retentio.session import new_run_dir, tables_root
 from retentio.sources import landing, sinks, tables
@@ -283,6 +283,17 @@ def city_match_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def city_variant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of similar city keys with the customer rows that use each key,
+    from which to choose the labels of a canonical list."""
+    root = new_run_dir(spark, "city_variants")
+    spellings = flow.validated_customers(spark, tables_dir).where("CIDADE is not null").groupBy("CIDADE").agg(F.count(F.lit(1)).alias("n"))
+    # Written before empty keys are dropped: keys are computed per spelling, not per row.
+    keyed = _written(spellings.select(text.match_key(F.col("CIDADE")).alias("key"), "n"), f"{root}/spellings")
+    keys = _written(keyed.where("key <> ''").groupBy("key").agg(F.sum("n").alias("n_rows")), f"{root}/keys")
+    return variants.variant_clusters(keys, root + "/clusters").select("key", "cluster_key", "cluster_size", "n_rows")
+
+
 # ---------------------------------------------------------------------------
 # Silver, gold and checks
 # ---------------------------------------------------------------------------
