@@ -66,6 +66,29 @@ def migration_revenue(customers: DataFrame, transactions: DataFrame, window: int
         F.count_if(F.col("value_after") < F.col("value_before")).alias("n_lower"))
 
 
+def migration_curve(customers: DataFrame, transactions: DataFrame, reference_date: _dt.date = rfv.REFERENCE_DATE) -> DataFrame:
+    """The share of prepaid-voucher customers, by tier, who have not yet bought the
+    digital top-up so many days after their first voucher.
+
+    Customers who still wait count until ``reference_date`` (the Kaplan-Meier
+    estimate), so recent ones don't make the move look slower than it is."""
+    first = lambda product: F.min(F.when(F.col("PRODUTO_PADRONIZADO") == product, F.col("DATA")))
+    starts = (
+        rfv.positive_amounts(transactions).where(F.col("DATA") <= F.lit(reference_date))
+        .groupBy("ID_PESSOA").agg(first(PRE_PAGO).alias("voucher"), first(RECARGA).alias("top_up"))
+        .where("voucher is not null and (top_up is null or top_up > voucher)")
+    )
+    waits = starts.select("ID_PESSOA", F.col("top_up").isNotNull().alias("moved"),
+                          F.datediff(F.coalesce("top_up", F.lit(reference_date)), "voucher").alias("days"))
+    counts = customers.select("ID_PESSOA", "NIVEL_CLIENTE").distinct().join(waits, "ID_PESSOA").groupBy("NIVEL_CLIENTE", "days").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("moved").alias("n_moved"))
+    # One row per tier and number of days from here on.
+    tier = Window.partitionBy("NIVEL_CLIENTE")
+    at_risk = counts.withColumn("n_at_risk", F.sum("n").over(tier.orderBy(F.desc("days")))).where("n_moved > 0")
+    return at_risk.select("NIVEL_CLIENTE", "days", "n_at_risk", "n_moved",
+                          F.product(1 - F.col("n_moved") / F.col("n_at_risk")).over(tier.orderBy("days")).alias("share_waiting"))
+
+
 def monthly_segments(transactions: DataFrame, first: _dt.date, last: _dt.date, bands: rfv.Bands = rfv.DEFAULT_BANDS) -> DataFrame:
     """Every customer's RFV segment at each month start from ``first`` to ``last``,
     as it was known then, and the one of the month before.

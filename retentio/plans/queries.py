@@ -19,7 +19,7 @@ from retentio.functions import parse, text
 from retentio.operators import cleaning, matching, merge, quality, quarantine, reports, retention, rfv, silver, variants
 from retentio.plans import backfill, flow, raw_files, refresh
 from retentio.session import new_run_dir, tables_root
-from retentio.sources import landing, sinks, tables
+from retentio.sources import history, landing, sinks, tables
 from retentio.sources.published import publish
 from retentio.streaming import transactions as st
 
@@ -608,6 +608,19 @@ def migration_revenue_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.migration_revenue(*flow.silver_rows(spark, tables_dir, cities=False))
 
 
+def voucher_migration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon prepaid-voucher customers of each tier first buy the digital top-up."""
+    return retention.migration_curve(*flow.silver_rows(spark, tables_dir, cities=False))
+
+
+def transaction_copy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily full copies of the raw transactions, folded into one stored history."""
+    extract, root = flow.transaction_extract(spark, tables_dir), new_run_dir(spark, "transaction_history")
+    for day in flow.snapshot_dates(extract):
+        history.fold_in(flow.snapshot_of(extract, day).drop("ingest_date"), day, root)
+    return history.history(spark, root)
+
+
 def monthly_segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every customer's segment at each month start of the last two years, to see who lapses and who comes back."""
     last = rfv.REFERENCE_DATE

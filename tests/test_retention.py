@@ -110,3 +110,26 @@ def test_customers_without_a_past_to_learn_from_are_ranked_by_purchases(spark):
     found = {r.ID_PESSOA: r.score for r in retention.repurchase_propensity(rows, dt.date(2023, 12, 3)).collect()}
     assert found[0] > found[1] == found[2] > 0
     assert retention.repurchase_propensity(rows.limit(0), dt.date(2023, 12, 3)).collect() == []
+
+
+def test_migration_curve_follows_customers_one_by_one(spark, sf001):
+    customers, transactions = flow.silver_rows(spark, sf001, cities=False)
+    end, starts = dt.date(2024, 2, 1), defaultdict(dict)
+    for r in transactions.where("VALOR_TRANSACAO > 0").collect():
+        if r.DATA is not None and r.DATA <= end:
+            old = starts[r.ID_PESSOA].get(r.PRODUTO_PADRONIZADO, r.DATA)
+            starts[r.ID_PESSOA][r.PRODUTO_PADRONIZADO] = min(old, r.DATA)
+    waits = defaultdict(list)
+    for id_pessoa, tier in {(r.ID_PESSOA, r.NIVEL_CLIENTE) for r in customers.collect()}:
+        voucher, top_up = (starts[id_pessoa].get(p) for p in ("Vale Pre Pago", "Recarga Digital"))
+        if id_pessoa is not None and voucher and (top_up is None or top_up > voucher):
+            waits[tier].append((((top_up or end) - voucher).days, top_up is not None))
+    expected = {}
+    for tier, each in waits.items():
+        share = 1.0
+        for days in sorted({days for days, moved in each if moved}):
+            at_risk, moved = sum(d >= days for d, _ in each), each.count((days, True))
+            share *= 1 - moved / at_risk
+            expected[tier, days] = (at_risk, moved, pytest.approx(share))
+    found = {(r.NIVEL_CLIENTE, r.days): (r.n_at_risk, r.n_moved, r.share_waiting) for r in retention.migration_curve(customers, transactions).collect()}
+    assert expected and found == expected
