@@ -131,7 +131,8 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
                 names=["key", "doc_id", "at"])
 
     sparse = stored(docs.where("doc_id is not null").mapInArrow(suffixes, "key long, doc_id long, at int"), "suffixes")
-    repeated = sparse.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("key")
+    # A table of its own, so that Spark can split a very frequent key in the join.
+    repeated = stored(sparse.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("key"), "repeated_keys")
     wanted = sparse.join(repeated, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("at"))
 
     def with_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
