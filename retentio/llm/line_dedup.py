@@ -101,14 +101,15 @@ class LineIndex:
     ``path``: a folder of its own in storage that all executors share.
     ``least_chars``, ``least_docs``: a line counts as repeated if its key has
     so many code points and so many documents hold it.  ``shards``: parts of
-    the key space; ``spread``: tasks that may share a shard when its lines are
+    the key space at first, which double whenever a part would hold more than
+    ``shard_keys`` repeated lines on average; ``spread``: tasks that may share a shard when its lines are
     looked up, so that a very frequent line does not fill one task.
     """
 
     def __init__(self, spark: SparkSession, path: str, least_chars: int = 20, least_docs: int = 3,
-                 shards: int = 64, spread: int = 8):
+                 shards: int = 64, spread: int = 8, shard_keys: int = 8192):
         self._spark, self._path, self._least_chars, self._least_docs = spark, path, least_chars, least_docs
-        self._shards, self._spread, self._generation = shards, spread, 0
+        self._shards, self._spread, self._shard_keys, self._generation = shards, spread, shard_keys, 0
 
     def _read(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._path}/generation={self._generation}/{name}")
@@ -140,21 +141,27 @@ class LineIndex:
         self._change(gone.select("doc_id", "hi", "lo", F.lit(-1).alias("change")))
 
     def _change(self, references: DataFrame) -> None:
-        new, shards = f"{self._path}/generation={self._generation + 1}", self._shards
+        new = f"{self._path}/generation={self._generation + 1}"
         references.write.parquet(f"{new}/references")
         before = self._read("repeated") if self._generation else None
-        filters = self._read("filters") if self._generation else None
+        old_filters = self._read("filters") if self._generation else None
         self._generation += 1
         every = self._references()
         if self._generation > 1:
             every = every.groupBy("hi", "lo", "doc_id").agg(F.sum("change").alias("change")).where("change > 0")
         (every.groupBy("hi", "lo").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("keep_id"))
          .where(F.col("n_docs") >= self._least_docs).write.parquet(f"{new}/repeated"))
+        n_repeated, enough = self._read("repeated").count(), self._shards
+        while n_repeated > enough * self._shard_keys:
+            enough *= 2
+        if enough > self._shards:  # All filters are made anew.
+            self._shards, before, old_filters = enough, None, None
         changed = self._read("repeated").select("hi", "lo", F.lit(1).alias("step"))
         if before is not None:
             both = changed.unionByName(before.select("hi", "lo", F.lit(-1).alias("step")))
             changed = both.groupBy("hi", "lo").agg(F.sum("step").cast("int").alias("step")).where("step <> 0")
-        changed = changed.withColumn("shard", F.pmod("hi", F.lit(shards)).cast("int"))
+        changed = changed.withColumn("shard", F.pmod("hi", F.lit(self._shards)).cast("int"))
+        filters = old_filters
         if filters is None:
             filters = self._spark.createDataFrame([], "shard int, content binary")
 

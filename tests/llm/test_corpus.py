@@ -121,6 +121,17 @@ def test_lines_come_back_when_documents_are_deleted(spark, docs):
     assert {r.doc_id: r.text for r in index.clean(docs.where(F.col("doc_id") != last)).collect()} == without_shared_lines(rest, 3)
 
 
+def test_filters_are_dealt_anew_as_repeated_lines_grow(spark):
+    texts = {k: "\n".join(f"the shared line with number {n}" for n in range(k % 7, 40)) for k in range(12)}
+    rows = lambda ids: spark.createDataFrame([(k, texts[k]) for k in ids], "doc_id long, text string")
+    index = line_dedup.LineIndex(spark, new_run_dir(spark, "lines"), shards=1, shard_keys=5)
+    for ids in (range(2), range(2, 5), range(5, 12)):  # no line is repeated at first
+        index.add(rows(ids))
+    assert {r.doc_id: r.text for r in index.clean(rows(range(12))).collect()} == without_shared_lines(texts, 3)
+    index.delete(rows([11]))
+    assert {r.doc_id: r.text for r in index.clean(rows(range(11))).collect()} == without_shared_lines({k: texts[k] for k in range(11)}, 3)
+
+
 def test_shared_passages_stay_in_one_document(docs):
     found = {r.doc_id: r.passages for r in passages.repeated_passages(docs).collect()}
     texts = {r.doc_id: (r.text or "").split() for r in docs.collect()}
