@@ -1,10 +1,10 @@
 """Daily full copies of a table, kept as one history.
 
 A copy differs little from the one before, so only changes are stored: how often
-each row occurs, and over which run of landed days.  Rows of the newest copy form
-the table ``open``.  Every day that is folded in replaces it and adds one table
-of the rows that ended the day before, which is never written again.  Both appear
-together, so a stopped run neither loses nor repeats a day.
+each row occurs, and over which run of landed days.  Every day that is folded in
+adds one table with the rows that begin on it and those that ended the day before.
+No table is written again, and each appears as a whole or not at all, so a stopped
+run neither loses nor repeats a day.
 """
 
 from __future__ import annotations
@@ -16,47 +16,46 @@ from pyspark.sql import functions as F
 
 from retentio.sources import published
 
-ENDED = "ended/"
+CHANGES = "changes/"
 
 
 def folded_days(spark: SparkSession, root: str) -> list[_dt.date]:
     """The days that the history under ``root`` holds, in order."""
-    return sorted(_dt.date.fromisoformat(name.removeprefix(ENDED)) for name in published.folders(spark, root) if name.startswith(ENDED))
+    return sorted(_dt.date.fromisoformat(name.removeprefix(CHANGES)) for name in published.folders(spark, root) if name.startswith(CHANGES))
 
 
 def fold_in(rows: DataFrame, day: _dt.date, root: str) -> None:
     """Add the full copy that landed on ``day``, after all days folded in so far.
 
-    Needs no earlier copy, only the open rows.  A day that is already part of the
-    history changes nothing; ValueError if an earlier day is missing, as the days
-    after it have been compared without it."""
+    Needs no earlier copy, only the stored changes.  A day that is already part of
+    the history changes nothing; ValueError if an earlier day is missing, as the
+    days after it have been compared without it."""
     spark, columns = rows.sparkSession, rows.columns
     days = folded_days(spark, root)
     if day in days:
         return
     if days and day < days[-1]:
         raise ValueError(f"{day} landed before {days[-1]}, which the history already holds")
-    new = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_new"))
-    none = new.select(*columns, F.lit(None).cast("long").alias("copies"), F.lit(None).cast("date").alias("valid_from"), "_new")
-    both = none
+    none = lambda kind: F.lit(None).cast(kind)
+    both = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_new")).select(
+        *columns, none("long").alias("copies"), none("date").alias("valid_from"), "_new")
     if days:
-        both = both.unionByName(published.read(spark, root, "open").withColumn("_new", F.lit(None).cast("long")))
+        both = both.unionByName(history(spark, root).where("valid_to is null").drop("valid_to").withColumn("_new", none("long")))
     # Grouping, unlike a join, takes nulls as equal.
     merged = both.groupBy(*columns).agg(*(F.max(c).alias(c) for c in ("copies", "valid_from", "_new")))
-    same = F.col("copies").eqNullSafe(F.col("_new"))
-    published.publish(root, {
-        "open": merged.where("_new is not null").select(
-            *columns, F.col("_new").alias("copies"), F.when(same, F.col("valid_from")).otherwise(F.lit(day)).alias("valid_from")),
-        f"{ENDED}{day}": merged.where(F.col("copies").isNotNull() & ~same).select(
-            *columns, "copies", "valid_from", F.lit(days[-1] if days else None).cast("date").alias("valid_to"))})
+    ended = F.struct("copies", "valid_from", F.lit(days[-1] if days else None).cast("date").alias("valid_to"))
+    begun = F.struct(F.col("_new").alias("copies"), F.lit(day).alias("valid_from"), none("date").alias("valid_to"))
+    changes = merged.where(~F.col("copies").eqNullSafe(F.col("_new"))).select(
+        *columns, F.inline(F.filter(F.array(ended, begun), lambda run: run["copies"].isNotNull())))
+    published.publish(root, {f"{CHANGES}{day}": changes})
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
     """Every row with its number of ``copies`` from ``valid_from`` to ``valid_to``
     (null: up to the newest day)."""
-    folders = published.folders(spark, root)
-    current = spark.read.parquet(folders["open"]).withColumn("valid_to", F.lit(None).cast("date"))
-    return current.unionByName(spark.read.schema(current.schema).parquet(*(f for name, f in folders.items() if name.startswith(ENDED))))
+    changes = spark.read.parquet(*(folder for name, folder in published.folders(spark, root).items() if name.startswith(CHANGES)))
+    # A run that has ended is stored twice: when it began, and with its last day.
+    return changes.groupBy(*changes.columns[:-1]).agg(F.max("valid_to").alias("valid_to"))
 
 
 def copy_of(spark: SparkSession, root: str, day: _dt.date) -> DataFrame:
