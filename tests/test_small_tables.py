@@ -61,3 +61,10 @@ def test_critical_nulls_and_negative_volumes(spark):
 def test_repeated_rows_count_equal_nulls(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "x")], "id int, product string")
     assert [tuple(r)[:2] for r in quality.repeated_rows(df).collect()] == [(1, None)]
+
+
+def test_rows_are_dealt_out_before_they_are_counted(spark, capsys):
+    quality.repeated_rows(spark.range(9).selectExpr("id", "1 as day")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rfind("Aggregate") < plan.find("Exchange")
