@@ -113,3 +113,14 @@ def test_ingest_summary_marks_the_kept_arrival(spark, sf001):
     assert {(r.ingest_date, r.dataset) for r in got} == set(kept)
     for r in got:
         assert r.n_cols == len(r.columns) and set(r.nulls_pct_by_col) == set(r.columns)
+
+
+def plan_of(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_validated_rows_need_no_sort_to_be_written_by_date(spark, sf001, capsys):
+    validated = flow.validated_transactions(spark, sf001)
+    assert "Sort" not in plan_of(validated.sortWithinPartitions("INGEST_DATE"), capsys)
