@@ -36,7 +36,7 @@ def publish(root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     places = {name: f"{name}/{uuid.uuid4().hex}" for name in tables}
     for name, df in tables.items():
-        df.write.parquet(f"{root}/{places[name]}")
+        df.write.option("compression", "zstd").parquet(f"{root}/{places[name]}")
     last = _journal(spark, root).agg(F.max("number")).first()[0] or 0
     spark.createDataFrame([(last + 1, places)], JOURNAL).coalesce(1).write.mode("append").json(f"{root}/journal")
     return {name: spark.read.parquet(f"{root}/{place}") for name, place in places.items()}

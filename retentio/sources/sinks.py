@@ -50,8 +50,10 @@ def write_parquet_by_date(df: DataFrame, path: str, date_column: str = "INGEST_D
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(date_column)
         .parquet(path)
     )
     stored = df.sparkSession.read.parquet(path).select(*df.columns)
-    return stored if date is None else stored.where(F.col(date_column) == F.lit(date))
+    # As a constant, the date needs no sort when these rows are written by date again.
+    return stored if date is None else stored.where(F.col(date_column) == F.lit(date)).withColumn(date_column, F.lit(date))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from retentio.operators import merge, silver
 from retentio.plans import flow, refresh
 from retentio.plans import queries as jobs
-from retentio.sources import published
+from retentio.sources import published, sinks
 
 
 def rows(df):
@@ -129,3 +129,11 @@ def test_validated_rows_need_no_sort_to_be_written_by_date(spark, sf001, capsys)
 def test_standardised_rows_need_no_sort_to_be_written_by_date(spark, sf001, capsys):
     standardised = flow.standardized_transactions(spark, sf001)
     assert "Sort" not in plan_of(standardised.sortWithinPartitions("INGEST_DATE"), capsys)
+
+
+def test_rows_read_back_for_one_date_need_no_sort_to_be_written_again(spark, capsys):
+    day = dt.date(2024, 2, 1)
+    rows_of_day = spark.range(3).withColumn("INGEST_DATE", F.lit(day))
+    stored = sinks.write_parquet_by_date(rows_of_day, tempfile.mkdtemp(prefix="by-date-"), date=day)
+    assert "Sort" not in plan_of(stored.sortWithinPartitions("INGEST_DATE"), capsys)
+    assert rows(stored) == rows(rows_of_day)
