@@ -633,13 +633,22 @@ REPURCHASE_HORIZON = 60
 REPURCHASE_CUTOFF = rfv.REFERENCE_DATE - _dt.timedelta(days=REPURCHASE_HORIZON)
 
 
+def _purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ID_PESSOA and DATA of every purchase with a known id, date and positive amount.
+
+    Typed rows are written before any are dropped: a filter on parsed values would
+    parse every cell once more."""
+    typed = flow.silver_transaction_rows(spark, tables_dir, products=False).select("ID_PESSOA", "DATA", "VALOR_TRANSACAO")
+    written = _written(typed, new_run_dir(spark, "purchases"))
+    return rfv.positive_amounts(written).where("ID_PESSOA is not null and DATA is not null").select("ID_PESSOA", "DATA")
+
+
 def repurchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each customer was to buy again within 60 days, and who did.
 
     Stores, beside the result and its ranking quality, the scores of today for
     all customers, by which to reach them before they lapse."""
-    transactions = rfv.positive_amounts(flow.silver_transaction_rows(spark, tables_dir, products=False))
-    purchases = _written(transactions.where("ID_PESSOA is not null and DATA is not null").select("ID_PESSOA", "DATA"), new_run_dir(spark, "purchases"))
+    purchases = _purchases(spark, tables_dir)
     tested = _written(retention.repurchase_propensity(purchases, REPURCHASE_CUTOFF, REPURCHASE_HORIZON), new_run_dir(spark, "repurchase"))
     quality_reached = retention.ranking_quality(tested)
     log.warning("repurchase scores rank customers with an area under the curve of %.3f", quality_reached)

@@ -137,3 +137,7 @@ def test_rows_read_back_for_one_date_need_no_sort_to_be_written_again(spark, cap
     stored = sinks.write_parquet_by_date(rows_of_day, tempfile.mkdtemp(prefix="by-date-"), date=day)
     assert "Sort" not in plan_of(stored.sortWithinPartitions("INGEST_DATE"), capsys)
     assert rows(stored) == rows(rows_of_day)
+
+
+def test_purchases_are_parsed_before_rows_are_dropped(spark, sf001, capsys):
+    assert "RLIKE" not in plan_of(jobs._purchases(spark, sf001), capsys)
