@@ -126,6 +126,11 @@ def test_validated_rows_need_no_sort_to_be_written_by_date(spark, sf001, capsys)
     assert "Sort" not in plan_of(validated.sortWithinPartitions("INGEST_DATE"), capsys)
 
 
+def test_a_validated_snapshot_needs_no_sort_to_be_written_by_date(spark, sf001, capsys):
+    validated = jobs.validate_transaction_snapshot(spark, sf001)
+    assert "Sort" not in plan_of(validated.sortWithinPartitions("INGEST_DATE"), capsys)
+
+
 def test_standardised_rows_need_no_sort_to_be_written_by_date(spark, sf001, capsys):
     standardised = flow.standardized_transactions(spark, sf001)
     assert "Sort" not in plan_of(standardised.sortWithinPartitions("INGEST_DATE"), capsys)
