@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentio.llm.bpe import ROWS, SPLIT, TextEncoder
+from retentio.llm.bpe import ROWS, SPLIT
 from retentio.llm.tables import stored
 
 LENGTH = 1024
@@ -34,18 +34,18 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], length: int = LENGTH,
     a first one that takes what is left over.  Columns: doc_id, piece, start
     (ids before it), length, ids (little-endian unsigned 32-bit integers).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}))
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
-        encoder = TextEncoder(lambda texts: list(map(known.encode_ordinary, texts)))
+        known = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(at, ROWS).to_pydict()
                 pieces = []
-                for doc_id, ids in zip(rows["doc_id"], encoder(rows["text"]), strict=True):
-                    ids += last
+                for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True):
+                    ids = known.encode_to_numpy(text or "").astype("<u4").tobytes() + last
                     total = len(ids) // 4
                     starts = [0, *range((total - 1) % length + 1, total, length)]
                     for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total], strict=True)):
