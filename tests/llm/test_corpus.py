@@ -322,3 +322,13 @@ def test_discarded_tables_leave_no_files(spark):
     assert not os.path.exists(folder) and other.count() == 3
     with pytest.raises(KeyError):
         discard(spark.range(1))
+
+
+def test_shared_regions_are_found_in_one_shuffle(spark, capsys):
+    regions = spark.createDataFrame([(1, 7, 5, 0), (1, 7, 5, 0), (1, 8, 6, 1), (2, 7, 5, 1), (2, 7, 5, 1), (3, 8, 6, 0)],
+                                    "region long, node long, size int, at int")
+    shared = jaccard_join._shared(regions)
+    assert sorted(map(tuple, shared.collect())) == [(1, 7, 5, 0, 3), (1, 8, 6, 1, 3)]
+    capsys.readouterr()
+    jaccard_join._shared(regions).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
