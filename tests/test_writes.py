@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from retentio.operators import merge, silver
+from retentio.operators import merge, quality, silver
 from retentio.plans import flow, refresh
 from retentio.plans import queries as jobs
 from retentio.sources import published, sinks
@@ -146,3 +146,12 @@ def test_rows_read_back_for_one_date_need_no_sort_to_be_written_again(spark, cap
 
 def test_purchases_are_parsed_before_rows_are_dropped(spark, sf001, capsys):
     assert "RLIKE" not in plan_of(jobs._purchases(spark, sf001), capsys)
+
+
+def test_orphans_are_counted_without_a_join(spark, capsys):
+    transactions = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,), (None,)], "ID_PESSOA long")
+    customers = spark.createDataFrame([(1,), (1,), (4,), (None,)], "ID_PESSOA long")
+    orphans = quality.orphan_transactions(transactions, customers)
+    assert "Join" not in plan_of(orphans, capsys)
+    assert orphans.first().transacoes_orfas == 4
+    assert quality.orphan_transactions(transactions.limit(0), customers).first().transacoes_orfas == 0
