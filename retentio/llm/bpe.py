@@ -27,12 +27,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retentio.llm.words import slices
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of parts of texts, and of words, that a process remembers at least.
 MEMORY = 800_000
 ROWS = 256
-#: Bytes of text whose new words are encoded together.
-TEXT = 4_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -198,16 +198,6 @@ def replaying(replay: MergeReplay) -> TextEncoder:
     return TextEncoder(encode)
 
 
-def _slices(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """The batch in parts with up to about :data:`TEXT` bytes of text, one row at least."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(ends):
-        last = max(at + 1, int(np.searchsorted(ends, TEXT + (ends[at - 1] if at else 0), "right")))
-        yield batch.slice(at, last - at), texts.slice(at, last - at).to_pylist()
-        at = last
-
-
 def encode(docs: DataFrame, ranks: dict[bytes, int], keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``keys`` and ``ids``, the token ids of every whole text.
 
@@ -220,7 +210,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keys: Sequence[str] = ("doc
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = replaying(shared.value)
         for batch in batches:
-            for part, texts in _slices(batch, batch.column(len(keys))):
+            for part, texts in slices(batch, batch.column(len(keys))):
                 found = encoder(texts)
                 offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))

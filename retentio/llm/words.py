@@ -7,8 +7,14 @@ range of words by one subtraction and one multiplication.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+#: Bytes of text that are worked on at once.
+TEXT = 4_000_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
@@ -34,6 +40,24 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for a text's hashes several times faster than ``np.unique``."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
+def slices(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """The batch in parts with up to about :data:`TEXT` bytes of text, one row at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(ends):
+        last = max(at + 1, int(np.searchsorted(ends, TEXT + (ends[at - 1] if at else 0), "right")))
+        yield batch.slice(at, last - at), texts.slice(at, last - at).to_pylist()
+        at = last
+
+
 class HashedWords:
     """The words of ``data``, split at ASCII white space."""
 

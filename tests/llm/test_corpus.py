@@ -332,3 +332,28 @@ def test_shared_regions_are_found_in_one_shuffle(spark, capsys):
     capsys.readouterr()
     jaccard_join._shared(regions).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_texts_not_compared_are_dropped_before_the_shuffle(spark, capsys):
+    docs = stored(spark.createDataFrame([(k, f"text {k}") for k in range(50)], "doc_id long, text string"), "texts")
+    wanted = stored(spark.createDataFrame([(3, 1), (9, 1)], "doc_id long, size int"), "wanted")
+    settings = {**jaccard_join.FEW_OF_MANY, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = jaccard_join._texts_of(wanted, docs)
+        capsys.readouterr()
+        found.explain()
+        assert "might_contain" in capsys.readouterr().out
+        assert sorted(row.text for row in found.collect()) == ["text 3", "text 9"]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_settings_of_a_write_end_with_it(spark):
+    name = "spark.sql.join.preferSortMergeJoin"
+    before = spark.conf.get(name)
+    assert stored(spark.range(3), "numbers", {name: "false"}).count() == 3
+    assert spark.conf.get(name) == before
