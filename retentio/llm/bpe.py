@@ -223,8 +223,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], output: str = "decoded")
     """``encoded`` with the bytes that its ``ids`` stand for, in column ``output``."""
     shared = encoded.sparkSession.sparkContext.broadcast(pa.array(sorted(ranks, key=ranks.get), pa.binary()))
 
-    @F.arrow_udf("binary")
-    def bytes_of(ids: pa.Array) -> pa.Array:
+    def some_bytes(ids: pa.Array) -> pa.Array:
         # The tokens of all rows lie one after another; a row's bytes end where its last token does.
         found = shared.value.take(ids.flatten())
         rows = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
@@ -232,4 +231,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], output: str = "decoded")
         content = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), found.buffers()[2]])
         return pc.if_else(ids.is_valid(), content, None)
 
+    @F.arrow_udf("binary")
+    def bytes_of(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([some_bytes(ids.slice(at, ROWS)) for at in range(0, max(len(ids), 1), ROWS)])
+
     return encoded.withColumn(output, bytes_of("ids"))

@@ -63,7 +63,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of what they decode to."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    found = bpe.decode(bpe.encode(documents(spark, tables_dir), ranks), ranks)
+    # With both steps in one stage, each core would need the memory of two Python processes.
+    found = bpe.decode(stored(bpe.encode(documents(spark, tables_dir), ranks), "token_ids"), ranks)
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

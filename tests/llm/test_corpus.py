@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from retentio.llm import (bpe, exact_dedup, fingerprints, jaccard_join, licenses, line_dedup, packing, passages, quality,
+from retentio.llm import (bpe, exact_dedup, fingerprints, jaccard_join, licenses, line_dedup, packing, passages, quality, queries,
                           toxicity)
 from retentio.llm.tables import discard, stored
 from retentio.session import new_run_dir
@@ -357,3 +357,13 @@ def test_settings_of_a_write_end_with_it(spark):
     before = spark.conf.get(name)
     assert stored(spark.range(3), "numbers", {name: "false"}).count() == 3
     assert spark.conf.get(name) == before
+
+
+def test_encoding_and_decoding_take_turns(spark, docs, capsys):
+    folder = tempfile.mkdtemp(prefix="corpus-")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    found = queries.bpe_round_trip(spark, folder)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
