@@ -367,3 +367,10 @@ def test_encoding_and_decoding_take_turns(spark, docs, capsys):
     found.explain()
     plan = capsys.readouterr().out
     assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
+def test_a_process_remembers_the_scores_of_one_model():
+    for content in (b"first", b"second"):
+        toxicity._gain(content * 20, b"other" * 20)
+    assert toxicity._gain.cache_info().currsize == 1
+    toxicity._gain.cache_clear()
