@@ -20,7 +20,6 @@ def components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     current = stored(edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), "component_edges")
-    mark = None
     while True:
         both = current.unionByName(current.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("least")).select("node", F.least("node", "least").alias("least"))
@@ -31,7 +30,10 @@ def components(edges: DataFrame) -> DataFrame:
                               F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("edge")).select("edge.*")
         last, current = current, stored(small.where("node <> root").distinct(), "component_edges")
         discard(last)
-        before, mark = mark, current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if mark == before:
+        # Done when every node has one root, which has none itself.
+        ends = current.select(F.explode(F.array(F.struct(F.col("node").alias("end"), F.lit(1).alias("roots")),
+                                                F.struct(F.col("root").alias("end"), F.lit(0).alias("roots")))).alias("end")).select("end.*")
+        open_ends = ends.groupBy("end").agg(F.sum("roots").alias("roots"), F.min("roots").alias("least")).where("roots > 1 or roots > least")
+        if open_ends.agg(F.count(F.lit(1))).first()[0] == 0:
             roots = current.select(F.col("root").alias("node"), "root").distinct()
             return current.unionByName(roots)

@@ -10,6 +10,7 @@ import re
 import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -81,6 +82,33 @@ def test_near_duplicates_equal_all_pairs(docs, n, percent):
     assert got == groups(texts, n, percent)
 
 
+@pytest.mark.parametrize("pivots", [2, jaccard_join.PIVOTS])
+def test_texts_with_little_in_common_are_not_compared(spark, monkeypatch, pivots):
+    # Every n-gram is in twelve texts, so each text meets many others that share a half with it at most.
+    halves = [words(1000 + k, 60, 10**9) for k in range(24)]
+    texts = {12 * a + b: halves[a] + halves[12 + b] for a in range(12) for b in range(12)}
+    texts |= {200 + k: ["other", *texts[13 * k][1:]] for k in range(4)}
+    texts = {k: " ".join(text) for k, text in texts.items()}
+    compared, measured = [], jaccard_join._measured
+    monkeypatch.setattr(jaccard_join, "PIVOTS", pivots)
+    monkeypatch.setattr(jaccard_join, "_measured", lambda pairs, *rest: compared.append(pairs.count()) or measured(pairs, *rest))
+    found = jaccard_join.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), 3, 90).collect()
+    assert {row.doc_id: row.component_id for row in found} == groups(texts, 3, 90)
+    assert sum(compared) <= 8  # four pairs, from either side
+
+
+def test_least_distance_is_never_too_large(spark):
+    pick, rows = random.Random(5), []
+    for _ in range(200):
+        one = [pick.getrandbits(64) for _ in range(pick.choice([1, 9, 100, 3000]))]
+        two = one[pick.randrange(len(one)) :] + [pick.getrandbits(64) for _ in range(pick.randrange(len(one)))]
+        sketches = [jaccard_join._sketch(np.array(x, np.uint64)).tolist() for x in (one, two)]
+        rows.append((1 - len({*one} & {*two}) / len({*one} | {*two}), len(one), len(two), *sketches[0], *sketches[1]))
+    names = ["distance", "size_1", "size_2", *(f"{c}_{k}" for k in (1, 2) for c in jaccard_join.SKETCH)]
+    found = spark.createDataFrame(rows, names).select("distance", jaccard_join._least_distance().alias("least")).collect()
+    assert all(row.least <= row.distance + 1e-12 for row in found)
+
+
 def test_documents_without_an_id_stay(spark):
     text = " ".join(words(1, 100))
     rows = spark.createDataFrame([(1, text), (2, text), (None, " ".join(words(2, 100))), (None, None)], "doc_id long, text string")
